@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innkeep.plans import models as m
 from innkeep.plans import staging as st
 from innkeep.sources.schemas import raw_schema
-from innkeep.sources.tables import read_raw, read_seed, table_path
+from innkeep.sources.tables import read_raw, read_seed, table_path, write_table
 
 
 class Warehouse:
@@ -64,6 +64,17 @@ class Warehouse:
     def dim_property(self) -> DataFrame:
         return m.dim_property(self.property_history)
 
+    def store_dimensions(self, folder: str) -> None:
+        """Write the four dimensions once and read them back from then on.
+
+        Jobs that build facts repeatedly (one incremental load per batch)
+        then join against stored tables instead of recomputing the listing
+        history every time.
+        """
+        for name in ("dim_property", "dim_channel", "dim_guest", "dim_date"):
+            stored = write_table(getattr(self, name), f"{folder}/{name}")
+            self.__dict__[name] = stored
+
     def fct_bookings_from(self, enriched: DataFrame) -> DataFrame:
         return m.fct_bookings(enriched, self.dim_property, self.dim_channel, self.dim_guest)
 

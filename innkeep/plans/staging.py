@@ -23,9 +23,13 @@ STAGED_PROPERTY_COLUMNS = [
 TRACKED_PROPERTY_COLUMNS = ["property_name", "status", "nightly_rate", "city", "bedrooms"]
 
 
-def stg_bookings(raw: DataFrame) -> DataFrame:
-    """Booking rows with channel and status lower-cased, currency upper-cased, dates renamed."""
+def stg_bookings(raw: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Booking rows with channel and status lower-cased, currency upper-cased, dates renamed.
+
+    ``keep`` names extra columns (for example a feed offset) to carry along first.
+    """
     return raw.select(
+        *[F.col(c) for c in keep],
         F.col("booking_id").cast("string"),
         F.col("property_id").cast("string"),
         F.col("guest_id").cast("string"),
