@@ -9,6 +9,8 @@ from innkeep.functions.dates import month_label
 from innkeep.jobs.context import Warehouse
 from innkeep.operators.history import current_versions
 from innkeep.operators.sampling import keep_with_probability
+from innkeep.plans import forecasting as fc
+from innkeep.plans import models as m
 from innkeep.plans.models import OCCUPYING_STATUSES
 
 
@@ -77,3 +79,20 @@ def sample_bookings_by_channel(spark: SparkSession, source_dir: str, fraction: f
     cur = Warehouse(spark, source_dir).current_bookings
     return (keep_with_probability(cur, "booking_id", fraction, seed)
             .select("booking_id", "channel_code", "booking_status", "gross_amount"))
+
+
+def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a cancellation classifier on 80 % of bookings; score the held-out 20 %."""
+    wh = Warehouse(spark, source_dir)
+    versions = (m.booking_property_versions(wh.current_bookings, wh.dim_property,
+                                            ("nightly_rate", "bedrooms"))
+                .select("booking_id", "nightly_rate", "bedrooms"))
+    return fc.train_and_score(fc.cancellation_features(wh.current_bookings, versions))
+
+
+def occupancy_demand_forecast(spark: SparkSession, source_dir: str,
+                              horizon_days: int = 28) -> DataFrame:
+    """Forecast nightly occupancy per city for the weeks after the last occupied night."""
+    wh = Warehouse(spark, source_dir)
+    daily = fc.daily_city_occupancy(wh.fct_occupancy_daily, wh.dim_property, wh.dim_date)
+    return fc.seasonal_forecast(daily, horizon_days)
