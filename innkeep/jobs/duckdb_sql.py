@@ -360,3 +360,50 @@ UNION ALL SELECT 'raw_guests', count(*)::BIGINT FROM raw_guests
 UNION ALL SELECT 'raw_channels', count(*)::BIGINT FROM raw_channels
 UNION ALL SELECT 'channel_fee_rates', count(*)::BIGINT FROM channel_fee_rates
 """
+
+# Channel-level facts: a booking's channel key resolves when its code is a
+# (lower-cased) channel code; the listing key does not affect these queries.
+_CHANNEL_FACTS = f"""
+SELECT e.*, c.channel_name FROM ({_ENRICHED}) e
+JOIN raw_channels c ON lower(c.channel_code) = e.channel_code
+"""
+
+CHECK_NET_REVENUE = f"SELECT booking_id, net_revenue FROM ({_ENRICHED}) WHERE net_revenue < 0"
+
+REPORT_CHANNEL_REVENUE = f"""
+SELECT channel_name, count(*)::BIGINT AS bookings,
+       CAST(round(sum(net_revenue), 2) AS DECIMAL(22,2)) AS net_revenue
+FROM ({_CHANNEL_FACTS}) WHERE booking_status IN ('confirmed', 'completed')
+GROUP BY channel_name
+"""
+
+CHANNEL_REVENUE_BY_MONTH = f"""
+SELECT channel_name,
+       CASE WHEN check_in_date >= DATE '2020-01-01' AND check_in_date < DATE '2030-01-01'
+            THEN strftime(check_in_date, '%Y-%m') END AS month,
+       count(*)::BIGINT AS bookings,
+       CAST(round(sum(gross_amount), 2) AS DECIMAL(22,2)) AS gross,
+       CAST(round(sum(net_revenue), 2) AS DECIMAL(22,2)) AS net_revenue
+FROM ({_CHANNEL_FACTS}) WHERE booking_status IN ('confirmed', 'completed')
+GROUP BY ALL
+"""
+
+CANCELLATION_RATE_BY_CHANNEL = f"""
+SELECT channel_name, count(booking_status)::BIGINT AS bookings,
+       count(*) FILTER (WHERE booking_status = 'cancelled')::BIGINT AS cancelled,
+       CASE WHEN count(booking_status) > 0
+            THEN 100.0 * count(*) FILTER (WHERE booking_status = 'cancelled')
+                 / count(booking_status) END::DOUBLE AS cancel_pct
+FROM ({_CHANNEL_FACTS}) GROUP BY channel_name
+"""
+
+BOOKING_DIMENSION_KEYS = f"""
+SELECT b.booking_id,
+       CASE WHEN b.channel_code IN (SELECT lower(channel_code) FROM raw_channels)
+            THEN md5(b.channel_code) END AS channel_key,
+       CASE WHEN b.guest_id IN (SELECT guest_id FROM raw_guests) THEN md5(b.guest_id) END
+         AS guest_key,
+       CASE WHEN b.check_in_date >= DATE '2020-01-01' AND b.check_in_date < DATE '2030-01-01'
+            THEN CAST(strftime(b.check_in_date, '%Y%m%d') AS INTEGER) END AS check_in_date_key
+FROM ({_CURRENT}) b
+"""

@@ -102,16 +102,21 @@ def quarantine_invalid_bookings(spark: SparkSession, source_dir: str) -> DataFra
     return quarantined.select("booking_id", "reasons")
 
 
-def _warehouse_checks(wh: Warehouse) -> list[tuple[str, DataFrame]]:
+def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every data test of the warehouse with its violation count and pass/fail.
+
+    The dimensions and facts are built and stored once, then every check
+    scans the stored tables instead of rebuilding them per check.
+    """
+    wh = Warehouse(spark, source_dir)
+    run = new_run_dir(spark, "contract-suite")
+    wh.store_dimensions(f"{run}/dims")
+    fct = write_table(wh.fct_bookings, f"{run}/fct_bookings")
+    occupancy = write_table(wh.fct_occupancy_daily, f"{run}/fct_occupancy_daily")
     dims = {"dim_property": wh.dim_property, "dim_channel": wh.dim_channel,
             "dim_guest": wh.dim_guest, "dim_date": wh.dim_date}
-    return q.warehouse_checks(_raw(wh), wh.stg_bookings, wh.enriched, dims,
-                              wh.fct_bookings, wh.fct_occupancy_daily)
-
-
-def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every data test of the warehouse with its violation count and pass/fail."""
-    counts = check_counts(_warehouse_checks(Warehouse(spark, source_dir)))
+    checks = q.warehouse_checks(_raw(wh), wh.stg_bookings, wh.enriched, dims, fct, occupancy)
+    counts = check_counts(checks)
     return counts.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
 
 
