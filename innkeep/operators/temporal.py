@@ -48,9 +48,12 @@ def collapse_min(df: DataFrame, grain: Sequence[str], pick: str) -> DataFrame:
 
 
 def bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
-    """Scalar-subquery columns with the smallest and largest value of ``col``."""
-    agg = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    return agg.select("lo").scalar(), agg.select("hi").scalar()
+    """The smallest and largest value of ``col``, as fields of one scalar subquery.
+
+    Both bounds come from the same subquery, which Spark runs once.
+    """
+    both = df.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    return both.getField("lo"), both.getField("hi")
 
 
 def dense_grid(entities: DataFrame, first: Column, last: Column, out: str) -> DataFrame:
