@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innkeep.llm import bpe, mixing, neighbours, simhash, token_counts, topk, warc
+from innkeep.llm import (
+    bpe, mixing, neighbours, quality, simhash, substrings, token_counts, topk, toxicity, warc)
 from innkeep.session import new_run_dir
 
 
@@ -13,6 +14,31 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def held_out(id: str = "doc_id") -> Column:
+    """True for the fifth of all documents whose labels no model may learn from."""
+    return F.crc32(F.col(id).cast("string")) % 5 == 0
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``doc_id, text, quality, toxic`` of at most ``most_rows`` labelled documents to learn from.
+
+    The rows are those whose ids have the smallest hashes. Their bounded number
+    lets Spark send the labels to the documents rather than shuffle all texts.
+    """
+    drawn = labels.filter(~held_out()).orderBy(F.xxhash64("doc_id")).limit(most_rows)
+    return (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+            .select("doc_id", "text", "quality", "toxic").checkpoint())
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, with 1 predicted from 0.5 on."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(labelled_documents(docs, table(spark, source_dir, "labels")))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_token_counts(spark: SparkSession, source_dir: str, context: int = 1024) -> DataFrame:
     """Size in bytes and tokens of every document, and whether it exceeds the context length."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
@@ -65,3 +91,21 @@ def embedding_top_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 5 best integer inner products of every fiftieth embedding, exactly."""
     vectors = table(spark, source_dir, "embeddings")
     return topk.top_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), 5)
+
+
+def document_repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages of earlier ones."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    kept = substrings.remove_repeats(docs.withColumn("n_words", mixing.count_words("text")))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(mixing.WORD), F.lit(0))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, with 1 predicted from 0.3 on."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    network = quality.train(labelled_documents(docs, table(spark, source_dir, "labels")))
+    return quality.score_quality(docs, network).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
