@@ -48,8 +48,11 @@ def day_of_week_sunday0(d: Column | str) -> Column:
 
 
 def ntz(ts: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(ts).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal.
+
+    Built from text: Spark reads a datetime object in the machine's time zone.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def hours_between(later: Column | str, earlier: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,9 +92,18 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.train_and_score(fc.cancellation_features(wh.current_bookings, versions))
 
 
-def occupancy_demand_forecast(spark: SparkSession, source_dir: str,
-                              horizon_days: int = 28) -> DataFrame:
-    """Forecast nightly occupancy per city for the weeks after the last occupied night."""
+def _daily_city_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    daily = fc.daily_city_occupancy(wh.fct_occupancy_daily, wh.dim_property, wh.dim_date)
-    return fc.seasonal_forecast(daily, horizon_days)
+    return fc.daily_city_occupancy(wh.fct_occupancy_daily, wh.dim_property, wh.dim_date)
+
+
+def occupancy_demand_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28,
+                              as_of: dt.date = m.CURRENT_EXTRACT_TS.date()) -> DataFrame:
+    """Forecast nightly occupancy per city for the weeks from ``as_of`` on."""
+    return fc.seasonal_forecast(_daily_city_occupancy(spark, source_dir), as_of, horizon_days)
+
+
+def occupancy_forecast_backtest(spark: SparkSession, source_dir: str,
+                                as_of: dt.date = m.CURRENT_EXTRACT_TS.date()) -> DataFrame:
+    """How far the occupancy forecast was off in the four weeks before ``as_of``, per city."""
+    return fc.forecast_accuracy(_daily_city_occupancy(spark, source_dir), as_of)

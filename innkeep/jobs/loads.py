@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innkeep.functions.dates import hours_between
+from innkeep.functions.dates import hours_between, ntz
 from innkeep.jobs.context import Warehouse
 from innkeep.operators.incremental import (
     DEFAULT_LOOKBACK, changed_since, delete_insert, high_water_mark, latest_delivery,
@@ -32,11 +32,10 @@ FIRST_LOAD_BEFORE = dt.datetime(2026, 6, 1)
 
 def booking_rows(wh: Warehouse, upto_batch: int | None) -> DataFrame:
     """Raw bookings plus feed rows of batches up to ``upto_batch`` (feed columns dropped)."""
-    rows = wh.raw("raw_bookings")
-    if upto_batch is not None:
-        feed = wh.raw("booking_feed").filter(F.col("batch_id") <= upto_batch)
-        rows = rows.unionByName(feed.select(*BOOKING_COLUMNS))
-    return rows
+    if upto_batch is None:
+        return wh.raw("raw_bookings")
+    feed = wh.raw("booking_feed").filter(F.col("batch_id") <= upto_batch)
+    return wh.raw("raw_bookings").unionByName(feed.select(*BOOKING_COLUMNS))
 
 
 def fact_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
@@ -52,7 +51,8 @@ def incremental_load(wh: Warehouse, target: DataFrame, rows: DataFrame,
     An empty target (no high-water mark) counts as a first run and loads everything.
     """
     cutoff = lookback_cutoff(high_water_mark(target), lookback)
-    changed = fact_rows(wh, changed_since(rows, cutoff))
+    changed = write_table(fact_rows(wh, changed_since(rows, cutoff)),
+                          new_run_dir(wh.spark, "changed-bookings"))
     return merge_by_key(target, changed, "booking_id"), cutoff
 
 
@@ -65,7 +65,7 @@ def fct_bookings_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     run = new_run_dir(spark, "fct-incremental")
     wh.store_dimensions(f"{run}/dims")
-    first = wh.raw("raw_bookings").filter(F.col("updated_at") < F.lit(FIRST_LOAD_BEFORE))
+    first = wh.raw("raw_bookings").filter(F.col("updated_at") < ntz(FIRST_LOAD_BEFORE))
     target = write_table(fact_rows(wh, first), f"{run}/fct_bookings/v=0")
     merged, _ = incremental_load(wh, target, wh.raw("raw_bookings"))
     return write_table(merged, f"{run}/fct_bookings/v=1")
@@ -162,7 +162,8 @@ def incremental_vs_rebuild_diff(spark: SparkSession, source_dir: str) -> DataFra
     """Bookings where the incrementally loaded fact differs from a full rebuild."""
     wh = Warehouse(spark, source_dir)
     incremental = replay_feed(wh, new_run_dir(spark, "feed-replay"))
-    rebuild = fact_rows(wh, booking_rows(wh, 10 ** 9))
+    delivered = wh.raw("booking_feed").select(*BOOKING_COLUMNS)
+    rebuild = fact_rows(wh, wh.raw("raw_bookings").unionByName(delivered))
     cols = ["booking_status", "gross_amount", "net_revenue", "property_key"]
     a = incremental.select("booking_id", F.struct(*cols).alias("a"))
     b = rebuild.select("booking_id", F.struct(*cols).alias("b"))

@@ -6,6 +6,8 @@ tables as Parquet, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from innkeep.jobs.context import Warehouse
 from innkeep.operators.history import current_versions
 from innkeep.plans import models as m
 from innkeep.plans import staging as st
+from innkeep.session import new_run_dir
+from innkeep.sources.publish import candidate_path, publish
+from innkeep.sources.tables import write_table
 
 
 def staged_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,9 +91,27 @@ def current_property_versions(spark: SparkSession, source_dir: str) -> DataFrame
     return current_versions(Warehouse(spark, source_dir).dim_property)
 
 
-def fct_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Booking fact, fully rebuilt from the raw tables."""
-    return Warehouse(spark, source_dir).fct_bookings
+def _store_fact(wh: Warehouse, name: str, root: str | None) -> DataFrame:
+    """Write the fact ``name`` as the new published version below ``root`` and read it back.
+
+    The dimensions are stored first. A join with a stored table shuffles both
+    sides, which lets Spark split a listing that holds many of the bookings.
+    """
+    root = root or new_run_dir(wh.spark, "facts")
+    version = uuid.uuid4().hex[:12]
+    wh.store_dimensions(f"{root}/dimensions/v={version}")
+    path = candidate_path(root, name, version)
+    stored = write_table(getattr(wh, name), path)
+    publish(wh.spark, root, name, path, version)
+    return stored
+
+
+def fct_bookings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Booking fact, fully rebuilt from the raw tables and published below ``root``.
+
+    ``read_published(spark, root, "fct_bookings")`` finds it in later runs.
+    """
+    return _store_fact(Warehouse(spark, source_dir), "fct_bookings", root)
 
 
 def booking_property_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,6 +154,6 @@ def property_date_grid(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("property_key", "property_id", "date_key"))
 
 
-def fct_occupancy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dense daily occupancy fact."""
-    return Warehouse(spark, source_dir).fct_occupancy_daily
+def fct_occupancy_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Dense daily occupancy fact, published below ``root``."""
+    return _store_fact(Warehouse(spark, source_dir), "fct_occupancy_daily", root)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from innkeep.jobs.context import Warehouse
 from innkeep.operators.contracts import check_counts
 from innkeep.plans import quality as q
+from innkeep.plans import staging as st
 from innkeep.session import new_run_dir
 from innkeep.sources.publish import candidate_path, publish
 from innkeep.sources.tables import write_table
@@ -98,8 +99,8 @@ def quarantine_invalid_bookings(spark: SparkSession, source_dir: str) -> DataFra
         "quarantined", F.size("reasons") > 0)
     out = new_run_dir(spark, "quarantine")
     write_table(flagged, out, partition_by=["quarantined"])
-    quarantined = spark.read.parquet(f"{out}/quarantined=true")
-    return quarantined.select("booking_id", "reasons")
+    return spark.read.schema(flagged.schema).parquet(out).filter("quarantined").select(
+        "booking_id", "reasons")
 
 
 def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,7 +116,11 @@ def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     occupancy = write_table(wh.fct_occupancy_daily, f"{run}/fct_occupancy_daily")
     dims = {"dim_property": wh.dim_property, "dim_channel": wh.dim_channel,
             "dim_guest": wh.dim_guest, "dim_date": wh.dim_date}
-    checks = q.warehouse_checks(_raw(wh), wh.stg_bookings, wh.enriched, dims, fct, occupancy)
+    staged = {"stg_properties": st.stg_properties(wh.raw("raw_properties")),
+              "stg_guests": st.stg_guests(wh.raw("raw_guests")),
+              "stg_channels": st.stg_channels(wh.raw("raw_channels"))}
+    enriched = write_table(wh.enriched, f"{run}/bookings_enriched")
+    checks = q.warehouse_checks(_raw(wh), wh.stg_bookings, staged, enriched, dims, fct, occupancy)
     counts = check_counts(checks)
     return counts.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
 

@@ -37,7 +37,8 @@ def report_rate_history_for(spark: SparkSession, source_dir: str,
     """Rate-version history of one listing."""
     wh = Warehouse(spark, source_dir)
     one = wh.dim_property.filter(F.col("property_id") == property_id)
-    return r.rate_history(one, wh.fct_bookings)
+    bookings = wh.enriched.filter(F.col("property_id") == property_id)
+    return r.rate_history(one, wh.fct_bookings_from(bookings))
 
 
 def channel_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

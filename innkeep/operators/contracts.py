@@ -58,9 +58,13 @@ def violations(df: DataFrame, predicate: Column, columns: Sequence[str]) -> Data
 def check_counts(checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """``check_name, violations``: the row count of each violations DataFrame.
 
+    A DataFrame with a column ``rows`` stands for that many rows per row.
     All counts come out of one plan, so collecting it runs one job.
     """
-    parts = [v.agg(F.count(F.lit(1)).alias("violations"))
+    def count(v: DataFrame) -> Column:
+        return F.coalesce(F.sum("rows"), F.lit(0)) if "rows" in v.columns else F.count(F.lit(1))
+
+    parts = [v.agg(count(v).alias("violations"))
              .select(F.lit(name).alias("check_name"), "violations") for name, v in checks]
     out = parts[0]
     for p in parts[1:]:

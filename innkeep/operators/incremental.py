@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.functions.dates import ntz
+
 DEFAULT_LOOKBACK = dt.timedelta(days=3)
 
 
@@ -31,7 +33,7 @@ def changed_since(source: DataFrame, cutoff: dt.datetime | None,
     """
     if cutoff is None:
         return source
-    return source.filter(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz"))
+    return source.filter(F.col(column) >= ntz(cutoff))
 
 
 def _require_key(delta: DataFrame, key: str) -> DataFrame:
@@ -44,19 +46,16 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
 
     The delta must hold one row per key (and no NULL key); otherwise the job
     fails, as a MERGE does when two source rows match one target row. The
-    target's columns and their order are kept.
+    target's columns and their order are kept. Only the delta's keys are joined
+    with the target, so Spark can broadcast a small delta and leave the target
+    where it is. A delta that is expensive to compute should be stored first.
     """
     cols = target.columns
     delta = _require_key(delta.select(*cols), key)
     counted = delta.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
     dup = F.when(F.col("_n") > 1, F.raise_error(F.lit(f"two delta rows share one {key}")))
     delta = counted.filter(F.coalesce(dup.cast("boolean"), F.lit(True))).drop("_n")
-    others = [c for c in cols if c != key]
-    t = target.select(key, F.struct(*others).alias("_t"))
-    d = delta.select(key, F.struct(*others).alias("_d"))
-    merged = t.join(d, key, "full_outer").select(
-        key, F.when(F.col("_d").isNotNull(), F.col("_d")).otherwise(F.col("_t")).alias("_r"))
-    return merged.select(key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*cols)
+    return target.join(delta.select(key), key, "left_anti").select(*cols).unionByName(delta)
 
 
 def delete_insert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -60,10 +60,11 @@ def dense_grid(entities: DataFrame, first: Column, last: Column, out: str) -> Da
     """Every entity row on every day from ``first`` to ``last``, both included.
 
     Each entity row generates its own days, so the grid is built without a
-    join and spreads with the entities' partitioning. Empty when a bound is
-    NULL.
+    join. The entities are dealt out first, since a small table in one
+    partition would make the whole grid in one task. Empty when a bound is NULL.
     """
-    return (entities.withColumn("_lo", first).withColumn("_hi", last)
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (entities.repartition(tasks).withColumn("_lo", first).withColumn("_hi", last)
             .filter(F.col("_lo").isNotNull() & F.col("_hi").isNotNull())
             .withColumn(out, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
             .drop("_lo", "_hi"))

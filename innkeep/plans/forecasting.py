@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,24 +83,55 @@ def daily_city_occupancy(occupancy: DataFrame, dim_property: DataFrame,
     days = dim_date.select("date_key", "calendar_date")
     return (occupancy.join(props, "property_key").join(days, "date_key")
             .groupBy("city", "calendar_date")
-            .agg(F.avg(F.col("is_occupied").cast("double")).alias("occupancy")))
+            .agg(F.avg(F.col("is_occupied").cast("double")).alias("occupancy"),
+                 F.count(F.lit(1)).alias("cells")))
 
 
-def seasonal_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Forecast each city's nightly occupancy as its recent same-weekday average.
+def weekday_forecast(daily: DataFrame, start: dt.date, days: int, history_weeks: int) -> DataFrame:
+    """``city, forecast_date, forecast, history_nights`` for ``days`` nights from ``start`` on.
 
-    The forecast starts the day after the last observed night and covers
-    ``horizon_days``; each weekday's value is the mean over the last
-    ``history_weeks`` weeks of history for that city and weekday.
+    Every night is forecast as the city's mean occupancy on the same weekday over
+    the ``history_weeks`` weeks before ``start``. Later nights are never used:
+    they are still being booked.
     """
-    last = daily.agg(F.max("calendar_date")).scalar()
-    recent = daily.filter(F.col("calendar_date") > F.date_sub(last, 7 * history_weeks))
-    by_weekday = (recent.groupBy("city", day_of_week_sunday0("calendar_date").alias("weekday"))
-                  .agg(F.avg("occupancy").alias("occupancy"),
+    night = F.col("calendar_date")
+    since = start - dt.timedelta(weeks=history_weeks)
+    by_weekday = (daily.filter((night >= F.lit(since)) & (night < F.lit(start)))
+                  .groupBy("city", day_of_week_sunday0("calendar_date").alias("weekday"))
+                  .agg(F.avg("occupancy").alias("forecast"),
                        F.count(F.lit(1)).alias("history_nights")))
-    future = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
-    return (by_weekday.withColumn("forecast_date", future)
+    last = start + dt.timedelta(days=days - 1)
+    return (by_weekday.withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(last))))
             .filter(day_of_week_sunday0("forecast_date") == F.col("weekday"))
-            .select("city", "forecast_date",
-                    F.round(100 * F.col("occupancy"), 1).alias("forecast_occupancy_pct"),
-                    "history_nights"))
+            .select("city", "forecast_date", "forecast", "history_nights"))
+
+
+def seasonal_forecast(daily: DataFrame, start: dt.date, horizon_days: int = 28,
+                      history_weeks: int = 8) -> DataFrame:
+    """Forecast nightly occupancy per city in percent, from ``start`` on."""
+    return weekday_forecast(daily, start, horizon_days, history_weeks).select(
+        "city", "forecast_date", F.round(100 * F.col("forecast"), 1).alias("forecast_occupancy_pct"),
+        "history_nights")
+
+
+def forecast_accuracy(daily: DataFrame, as_of: dt.date, days: int = 28,
+                      history_weeks: int = 8) -> DataFrame:
+    """Forecast errors per city over the ``days`` nights before ``as_of``, which are held out.
+
+    The baseline forecasts every night as the city's mean over the ``days`` nights before those.
+    """
+    start = as_of - dt.timedelta(days=days)
+    night = F.col("calendar_date")
+    before = (daily.filter((night >= F.lit(start - dt.timedelta(days=days))) & (night < F.lit(start)))
+              .groupBy(F.col("city").alias("_b")).agg(F.avg("occupancy").alias("baseline")))
+    forecast = weekday_forecast(daily, start, days, history_weeks).withColumnRenamed("city", "_f")
+    actual = daily.filter((night >= F.lit(start)) & (night < F.lit(as_of)))
+    nights = (actual.join(forecast, F.col("city").eqNullSafe(F.col("_f"))
+                          & (night == F.col("forecast_date")), "left")
+              .join(before, F.col("city").eqNullSafe(F.col("_b")), "left")
+              .withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("forecast", "baseline")}))
+    error = lambda c: 100 * F.avg(F.abs(F.col(c) - F.col("occupancy")))
+    return nights.groupBy("city").agg(
+        F.sum("cells").alias("property_nights"), (100 * F.avg("occupancy")).alias("actual_pct"),
+        (100 * F.avg("forecast")).alias("forecast_pct"), error("forecast").alias("mae"),
+        error("baseline").alias("baseline_mae"))

@@ -165,15 +165,13 @@ def accepted_status_violations(stg: DataFrame) -> DataFrame:
 
 
 def _rows_with_repeated(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` value occurs more than once."""
-    rep = repeated_values(df, column)
-    return rep.select(F.explode(F.array_repeat(F.col("value"), F.col("occurrences").cast("int"))))
+    """Non-NULL values of ``column`` in more than one row, with their number of ``rows``."""
+    return repeated_values(df, column).withColumnRenamed("occurrences", "rows")
 
 
 def _unknown_keys(fct: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
-    """Fact rows whose non-NULL key has no row in the dimension."""
-    o = orphans(fct, column, dim, dim_column)
-    return o.select(F.explode(F.array_repeat(F.col("value"), F.col("occurrences").cast("int"))))
+    """Non-NULL keys of the fact without a row in the dimension, with their number of ``rows``."""
+    return orphans(fct, column, dim, dim_column).withColumnRenamed("occurrences", "rows")
 
 
 def booking_fact_checks(fct: DataFrame, dim_property: DataFrame, dim_channel: DataFrame,
@@ -194,7 +192,7 @@ def booking_fact_checks(fct: DataFrame, dim_property: DataFrame, dim_channel: Da
     ]
 
 
-def warehouse_checks(raw: dict, stg: DataFrame, enriched: DataFrame, dims: dict,
+def warehouse_checks(raw: dict, stg: DataFrame, staged: dict, enriched: DataFrame, dims: dict,
                      fct: DataFrame, occupancy: DataFrame) -> list[tuple[str, DataFrame]]:
     """Every data test of the warehouse, from the sources to the marts."""
     checks: list[tuple[str, DataFrame]] = []
@@ -213,6 +211,10 @@ def warehouse_checks(raw: dict, stg: DataFrame, enriched: DataFrame, dims: dict,
     not_null("stg_bookings", stg, "property_id")
     not_null("stg_bookings", stg, "channel_code")
     checks.append(("accepted_values:stg_bookings.booking_status", accepted_status_violations(stg)))
+    for table, col in [("stg_properties", "property_id"), ("stg_guests", "guest_id"),
+                       ("stg_channels", "channel_code")]:
+        not_null(table, staged[table], col)
+        unique(table, staged[table], col)
     not_null("int_bookings_enriched", enriched, "booking_id")
     unique("int_bookings_enriched", enriched, "booking_id")
     for table, col in [("dim_property", "property_key"), ("dim_channel", "channel_key"),

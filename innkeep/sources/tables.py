@@ -49,7 +49,10 @@ def strict_cast(column: str, data_type: str) -> Column:
     """Cast that fails the job on a value that does not fit, whatever the ANSI setting."""
     src = F.col(column)
     cast = src.try_cast(data_type)
-    return (F.when(src.isNotNull() & cast.isNull(),
+    # A decimal cast rounds; a value with more places than declared does not fit.
+    whole = (cast == src.try_cast("decimal(38,18)") if data_type.startswith("decimal")
+             else F.lit(True))
+    return (F.when(src.isNotNull() & (cast.isNull() | ~whole),
                    F.raise_error(F.concat(F.lit(f"malformed {column}: "),
                                           src.cast("string"))))
             .otherwise(cast).alias(column))

@@ -93,4 +93,5 @@ def test_forecast_covers_horizon(spark, small):
     f = analytics.occupancy_demand_forecast(spark, small, horizon_days=14)
     per_city = f.groupBy("city").count().collect()
     assert per_city and all(r["count"] == 14 for r in per_city)
+    assert str(f.agg(F.min("forecast_date")).first()[0]) == "2026-07-01"
     assert f.filter((F.col("forecast_occupancy_pct") < 0) | (F.col("forecast_occupancy_pct") > 100)).count() == 0
