@@ -1,0 +1,128 @@
+"""Vector searches, classifiers and the web archive."""
+
+import base64
+import hashlib
+import random
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from innkeep.llm import neighbours, quality, topk, toxicity, warc
+
+SCHEMA = "vec_id long, embedding array<float>, score string"
+
+
+@pytest.fixture(scope="module")
+def vectors(spark):
+    draw = np.random.default_rng(2)
+    rows = draw.normal(0, 1, (1500, 16)).astype("f4")
+    rows[1000:1100] = rows[0]  # ties
+    odd = [(2000, None, ""), (2001, [None] * 16, ""), (2002, [float("nan")] * 16, ""), (2003, [0.0] * 16, "")]
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rows)] + odd, SCHEMA)
+    return rows.astype("f8"), table
+
+
+def brute(scores, ids, query, k):
+    return sorted(((-s, i) for s, i in zip(scores, ids) if i != query))[:k]
+
+
+def test_exact_search_equals_brute_force(spark, vectors):
+    rows, table = vectors
+    whole = np.vstack([np.floor(rows * 256), np.zeros(16)])
+    ids = [*range(len(rows)), 2003]
+    got = topk.top_inner_products(table, table.filter("vec_id % 50 = 0"), 5).collect()
+    for query in range(0, len(rows), 50):
+        mine = sorted((r["rank"], -r["score"], r["vec_id"]) for r in got if r["query_id"] == query)
+        assert [m[1:] for m in mine] == brute(whole @ whole[query], ids, query, 5)
+    few = topk.top_inner_products(table.limit(3), table.limit(3), 5)
+    assert few.count() == 6 and topk.top_inner_products(table.limit(0), table.limit(0)).count() == 0
+    huge = spark.createDataFrame([(1, [1e18], ""), (2, [1e18], "")], SCHEMA)
+    assert topk.top_inner_products(huge, huge).first()["score"] == topk.LARGEST
+
+
+def test_neighbours_reach_the_wanted_recall(spark, vectors):
+    rows, table = vectors
+    got = neighbours.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), 10).collect()
+    hits = 0
+    for query in range(0, len(rows), 20):
+        mine = {r["vec_id"] for r in got if r["query_id"] == query}
+        hits += len(mine & {i for _, i in brute(rows @ rows[query], range(len(rows)), query, 10)})
+    assert len(got) == 750 and hits >= 0.9 * 750
+    assert sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == 0)[0][1] in range(1, 1500)
+    assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_automaton_finds_one_error():
+    trie = toxicity.build_trie({"pathetic": 2.0, "scum": 1.0, "lowei*": 3.0})
+    found = {w: toxicity.match(trie, w) for w in (
+        "pathetic", "pathetc", "patthetic", "pahtetic", "pathexic", "pathetics", "phteatic", "scum", "scam",
+        "loweisch", "lowe", "", "apathetic")}
+    assert found["pathetic"] == (2.0, 0) and found["scum"] == (1.0, 0) and found["loweisch"] == (3.0, 0)
+    assert all(found[w] == (2.0, 1) for w in (
+        "pathetc", "patthetic", "pahtetic", "pathexic", "pathetics", "apathetic"))
+    assert all(found[w] == (0.0, 0) for w in ("phteatic", "scam", "lowe", ""))
+
+
+def test_toxicity_of_held_out_texts(spark):
+    # Made-up sentences around two made-up insults.
+    draw = random.Random(1)
+    word = lambda: "".join(draw.choice("aeiou") + draw.choice("bdklmnrst") for _ in range(3))
+    rows = []
+    for i in range(600):
+        text = [word() for _ in range(30)]
+        if i % 3 == 0:
+            text[draw.randrange(30)] = "grumblewort"
+            text[draw.randrange(30)] = "snotgobbler"
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    df = spark.createDataFrame(rows + [(700, None, 0), (701, "x", None)], "doc_id long, text string, toxic int")
+    model = toxicity.train(df.filter("doc_id < 400 or doc_id >= 700"))
+    scored = toxicity.score_toxicity(df, model).filter("doc_id between 400 and 600").collect()
+    assert np.mean([(r["score"] >= 0.5) == r["toxic"] for r in scored]) > 0.98
+    used, quoted, clean = model.score(pd.Series([
+        "you grumblewrt and snotgobbler", 'the word "grumblewort" means nothing', ""]))
+    assert used > 0.5 > quoted and clean < 0.5
+
+
+def test_quality_of_held_out_texts():
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choice("aeiou") + draw.choice("bdklmnrst") for _ in range(draw.randint(1, 4)))
+    texts = [" ".join(word() + (draw.choice(["###", "$$$"]) if i % 4 == 0 else "") for _ in range(80))
+             for i in range(500)]
+    labels = np.array([int(i % 4 != 0) for i in range(500)])
+    network = quality.ByteNetwork()
+    network.fit(pd.Series(texts[:400]), labels[:400], 10)
+    scores = network.score(pd.Series(texts[400:] + [None, "", "word " * 200_000]))
+    assert np.mean((scores[:100] >= 0.5) == labels[400:]) > 0.95 and np.all((scores >= 0) & (scores <= 1))
+
+
+def test_archive_round_trip(spark, tmp_path):
+    pages = [(3, "http://a/\r\nX: y", "<p>é</p>"), (1, "http://b", "<p>é</p>"), (2, None, None), (4, "http://c", ""),
+             (5, "http://d", "z" * 100_000), (None, "http://e", "<p>é</p>")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_archive(df, f"{tmp_path}/a")
+    rows = {r["id"]: r for r in warc.read_archive(spark, f"{tmp_path}/a")
+            .withColumn("record", warc.record_bytes()).collect()}
+    assert {k: (r["record_type"], r["refers_to"]) for k, r in rows.items()} == {
+        1: ("response", None), 3: ("revisit", 1), None: ("revisit", 1), 2: ("response", None),
+        4: ("revisit", 2), 5: ("response", None)}
+    for id, _, html in pages:
+        data = (html or "").encode()
+        assert bytes(rows[id]["payload"]) == data and rows[id]["payload_bytes"] == len(data)
+        assert rows[id]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
+    head, _, body = bytes(rows[5]["record"]).partition(b"\r\n\r\n")
+    assert b"Content-Length: 100000" in head and body == b"z" * 100_000 + b"\r\n\r\n"
+    warc.write_archive(df.limit(0), f"{tmp_path}/b")
+    assert warc.read_archive(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_damaged_payload_stops_the_read(spark, tmp_path):
+    df = spark.createDataFrame([(1, "http://a", "text")], "page_id long, url string, html string")
+    warc.write_archive(df, f"{tmp_path}/a")
+    # Deliberately corrupted for this test.
+    (spark.read.parquet(f"{tmp_path}/a/payloads").withColumn("payload", F.lit("other").cast("binary"))
+     .write.parquet(f"{tmp_path}/b/payloads"))
+    spark.read.parquet(f"{tmp_path}/a/headers").write.parquet(f"{tmp_path}/b/headers")
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.read_archive(spark, f"{tmp_path}/b").collect()
