@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import bpe, mixing, simhash, substrings, toxicity
-from innkeep.llm.queries import labelled_documents, table
+from innkeep.llm.queries import labelled_documents, table, text_batches
 from innkeep.session import new_run_dir
 from innkeep.sources.tables import write_table
 
@@ -28,11 +28,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group whose SimHash fingerprints are at most 3 bits apart."""
+    text_batches(spark)
     return simhash.keep_first_of_group(docs, shingle=3, distance=3)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-word passages of earlier ones; emptied documents stay as empty texts."""
+    text_batches(spark)
     cut = substrings.remove_repeats(docs, removed="_removed")
     length = F.when(F.col("_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast("long")).drop("_removed")
@@ -45,6 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and their number."""
+    text_batches(spark)
     encoded = bpe.encode_documents(docs, bpe.default_model("word_bpe_49k.json"))
     return encoded.select("doc_id", "lang", "source", "token_ids",
                           F.size("token_ids").cast("long").alias("n_tokens"))

@@ -10,7 +10,17 @@ from innkeep.llm import (
 from innkeep.session import new_run_dir
 
 
+def text_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand texts to Python ``rows`` at a time in this session.
+
+    Spark's default of 10,000 rows takes hundreds of megabytes when texts are long.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of the folder, with the session set up for long texts."""
+    text_batches(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
