@@ -80,11 +80,12 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
      .select("id", "record_type", "refers_to", "address", "payload_digest", "payload_bytes",
              _header(captured_at).alias("header"))
      .write.parquet(f"{folder}/headers"))
-    owner = firsts.select(F.col("address").alias("_address"), "first")
-    addressed = rows.select(digest.alias("address"), "id", "payload")
-    (addressed.join(owner, (F.col("address") == F.col("_address"))
-                    & F.col("id").eqNullSafe(F.col("first")), "left_semi")
-     .dropDuplicates(["address", "id"]).select("address", "payload")
+    # The id enters as its hash, which is set for NULL too. Join and removal of
+    # repeated rows then share one key, and payloads are shuffled once.
+    key = ["address", "key"]
+    owner = firsts.select("address", F.xxhash64("first").alias("key"))
+    addressed = rows.select(digest.alias("address"), F.xxhash64("id").alias("key"), "payload")
+    (addressed.join(owner, key, "left_semi").dropDuplicates(key).select("address", "payload")
      .write.parquet(f"{folder}/payloads"))
 
 
