@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 NO_MERGE = np.iinfo(np.int64).max
 
 # Distinct words a worker remembers before it starts afresh; bounds its memory.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 
 # Characters of text that are cut into words at a time.
 SEGMENT_CHARS = 2_000_000

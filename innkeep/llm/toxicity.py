@@ -38,7 +38,7 @@ STEM_LETTERS = 4
 FUZZY_LETTERS = 5
 
 # Distinct words a worker remembers the match of.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 100_000
 
 FEATURES = 6
 
