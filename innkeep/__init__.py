@@ -3,9 +3,7 @@
 Raw booking, listing, guest and channel extracts are staged, kept as type-2
 history, joined point-in-time into a star schema (one booking fact, one dense
 daily occupancy fact, four dimensions), audited with data contracts and
-published. Every step is a DataFrame transformation that Catalyst plans; the
-only Python that runs inside tasks is Arrow-batched pandas in the two
-model-training jobs.
+published. Every step is a DataFrame transformation that Catalyst plans.
 
 Layout:
 
