@@ -14,14 +14,15 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NO_MERGE = np.iinfo(np.int64).max
 
-# Distinct words a worker remembers before it starts afresh; bounds its memory.
+# Distinct words a worker remembers before it forgets those not in use; bounds its memory.
 CACHE_WORDS = 150_000
 
 # Characters of text that are cut into words at a time.
@@ -142,7 +143,7 @@ class WordEncoder:
     """
 
     WORDS = regex.compile(
-        r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+        r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+|\n")
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -170,22 +171,27 @@ class WordEncoder:
     def normalise(text: str) -> str:
         text = unicodedata.normalize("NFC", text)
         # str.lower picks the final form of a Greek sigma by its context; the model does not.
-        return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        return text.replace("Σ", "σ").lower()
 
     def _learn(self, chunks: Iterable[str]) -> None:
-        """Encode white-space-free chunks and remember their ids as packed int32."""
+        """Encode white-space-free chunks and remember their ids as packed int32.
+
+        All chunks are normalised and cut as one text, with a line end after each.
+        """
         chunks = list(chunks)
-        words = [self.WORDS.findall(self.normalise(c)) for c in chunks]
-        distinct = list({w for ws in words for w in ws})
-        if not distinct:
-            self.cache.update((c, b"") for c in chunks)
-            return
-        ids, counts = self.table.encode_words([w.encode("utf-8") for w in distinct])
-        packed, ends = ids.tobytes(), np.cumsum(counts).tolist()
-        starts = [0, *ends[:-1]]
-        known = {w: packed[4 * a:4 * b] for w, a, b in zip(distinct, starts, ends)}
-        self.cache.update((c, b"".join(map(known.__getitem__, ws)))
-                          for c, ws in zip(chunks, words))
+        words = self.WORDS.findall(self.normalise("\n".join(chunks) + "\n"))
+        place = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        codes = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
+        chunk_ends = np.flatnonzero(codes == place["\n"])
+        ids, counts = self.table.encode_words([w.encode("utf-8") for w in place])
+        starts = np.cumsum(counts) - counts
+        counts[place["\n"]] = 0
+        lengths = counts[codes]
+        ends = np.cumsum(lengths)
+        packed = ids[np.repeat(starts[codes] - ends + lengths, lengths)
+                     + np.arange(ends[-1])].tobytes()
+        at = (4 * ends[chunk_ends]).tolist()
+        self.cache.update((c, packed[a:b]) for c, a, b in zip(chunks, [0, *at], at))
 
     def _plain(self, text: str) -> bytes:
         out = []
@@ -203,8 +209,8 @@ class WordEncoder:
         chunks = set(chunks)
         new = chunks.difference(self.cache)
         if len(self.cache) + len(new) > CACHE_WORDS:
-            self.cache.clear()
-            new = chunks
+            # Words in use stay; most of them are common ones.
+            self.cache = {c: self.cache[c] for c in chunks - new}
         if new:
             self._learn(new)
 
@@ -231,7 +237,7 @@ class WordEncoder:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def _batches(texts: pd.Series) -> Iterator[list[str]]:
+def _batches(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Texts (NULL as empty) in groups of about ``SEGMENT_CHARS`` characters."""
     group, size = [], 0
     for text in texts:
@@ -253,13 +259,15 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text",
     """
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(model_path))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         out = []
-        for group in _batches(texts):
+        for group in _batches(texts.to_pylist()):
             encoder.value.prepare(group)
             out += map(encoder.value.encode, group)
-        return pd.Series(out, dtype=object)
+        ends = np.cumsum([0, *map(len, out)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        np.concatenate([np.empty(0, np.int32), *out]))
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -269,9 +277,13 @@ def decode_documents(docs: DataFrame, model_path: str, ids: str = "token_ids",
     """Add the decoded text of an array of token ids; NULL and empty arrays give ''."""
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(model_path))
 
-    @F.pandas_udf("string")
-    def decode(arrays: pd.Series) -> pd.Series:
-        return pd.Series(["" if a is None else encoder.value.decode(a.tolist()) for a in arrays],
-                         dtype=object)
+    @F.arrow_udf("string")
+    def decode(arrays: pa.Array) -> pa.Array:
+        values, at = arrays.flatten().to_numpy(zero_copy_only=False), 0
+        out = []
+        for n in pc.fill_null(pc.list_value_length(arrays), 0).to_pylist():
+            out.append(encoder.value.decode(values[at:at + n].tolist()))
+            at += n
+        return pa.array(out, pa.string())
 
     return docs.withColumn(text, decode(F.col(ids)))
