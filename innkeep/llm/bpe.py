@@ -269,7 +269,8 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text",
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         np.concatenate([np.empty(0, np.int32), *out]))
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Spark would otherwise encode once more inside every Python function that reads the ids.
+    return docs.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, model_path: str, ids: str = "token_ids",
