@@ -216,17 +216,12 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
               .orderBy(F.col("bad").desc(), "entry").limit(most_entries).toPandas())
     found = dict(zip(chosen["entry"], np.log(chosen["ratio"].astype(float))))
     bads = dict(zip(chosen["entry"], chosen["bad"]))
-    kept = {}
-    for entry, weight in found.items():
-        stem = entry[:STEM_LETTERS] + "*"
-        if entry.endswith("*"):
-            # A stem earns its place by catching more documents than its most frequent word.
-            inside = [bads[w] for w in found if not w.endswith("*") and w.startswith(entry[:-1])]
-            if bads[entry] > 1.2 * max(inside, default=0):
-                kept[entry] = weight
-        elif stem not in found or bads[stem] <= 1.2 * bads[entry]:
-            kept[entry] = weight
-    return kept
+    words = [entry for entry in found if not entry.endswith("*")]
+    # A stem earns its place by catching more contexts than the most frequent word it stands for.
+    stems = {entry for entry in found if entry.endswith("*") and bads[entry] > 1.2 * max(
+        (bads[w] for w in words if len(w) > STEM_LETTERS and w.startswith(entry[:-1])), default=0)}
+    return {entry: weight for entry, weight in found.items()
+            if entry in stems or (not entry.endswith("*") and entry[:STEM_LETTERS] + "*" not in stems)}
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", id: str = "doc_id",

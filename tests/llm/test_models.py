@@ -65,6 +65,22 @@ def test_automaton_finds_one_error():
     assert all(found[w] == (0.0, 0) for w in ("phteatic", "scam", "lowe", ""))
 
 
+def lexicon_of(spark, contexts):
+    """Lexicon learned from made-up insults, each in as many toxic texts as given, and 400 clean texts."""
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("aeiou") + draw.choice("bdklmnrst") for _ in range(4))
+    texts = [(f"{word()} {term} {word()}", 1) for term, count in contexts.items() for _ in range(count)]
+    texts += [(f"{word()} {word()} {word()}", 0) for _ in range(400)]
+    return toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, toxic int"), "text", "toxic")
+
+
+def test_rare_term_beside_a_frequent_one_is_learned(spark):
+    # The stem they share adds too little to the frequent term to be kept.
+    assert set(lexicon_of(spark, {"grumblewort": 36, "grumpelkin": 6})) == {"grumblewort", "grumpelkin"}
+    # A word as long as the stem says nothing about the longer ones.
+    assert set(lexicon_of(spark, {"grum": 30, "grumpelkin": 8, "grumblewort": 8})) >= {"grum*"}
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up sentences around two made-up insults.
     draw = random.Random(1)
