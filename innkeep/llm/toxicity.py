@@ -188,7 +188,8 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
     not make its other words look typical. It must have at least ``least`` such
     contexts in toxic texts, be ten times as frequent there as in the others, and
     do so by more than chance allows for.
-    Words that a chosen stem already covers are left out.
+    Words that may match with an error stay beside their stem, which matches
+    exactly only; shorter ones that a chosen stem covers are left out.
     """
     rows = labelled.filter(F.col(label).isin(0, 1)).select(
         (F.col(label) == 1).alias("toxic"),
@@ -221,7 +222,8 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
     stems = {entry for entry in found if entry.endswith("*") and bads[entry] > 1.2 * max(
         (bads[w] for w in words if len(w) > STEM_LETTERS and w.startswith(entry[:-1])), default=0)}
     return {entry: weight for entry, weight in found.items()
-            if entry in stems or (not entry.endswith("*") and entry[:STEM_LETTERS] + "*" not in stems)}
+            if entry in stems or (not entry.endswith("*") and (
+                len(entry) >= FUZZY_LETTERS or entry + "*" not in stems))}
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", id: str = "doc_id",

@@ -81,6 +81,15 @@ def test_rare_term_beside_a_frequent_one_is_learned(spark):
     assert set(lexicon_of(spark, {"grum": 30, "grumpelkin": 8, "grumblewort": 8})) >= {"grum*"}
 
 
+def test_misspelled_term_is_found_beside_its_stem(spark):
+    lexicon = lexicon_of(spark, {"snotgobbler": 20, "snotgobbling": 20})
+    model = toxicity.ToxicityModel(lexicon)
+    assert model._match("snotgobbles") == (lexicon["snot*"], 0)
+    # Made-up misspellings that break the stem.
+    for word, term in (("sntogobbler", "snotgobbler"), ("ssnotgobbling", "snotgobbling"), ("sotgobbler", "snotgobbler")):
+        assert model._match(word) == (lexicon[term], 1)
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made-up sentences around two made-up insults.
     draw = random.Random(1)
