@@ -28,7 +28,8 @@ SAMPLE_QUERIES = 256
 CELL_ROWS = 8_192
 QUERY_ROWS = 16_384
 
-# Tables with more rows than this join two axes per key, for smaller cells.
+# Tables with more rows than this join two axes per key, for smaller cells, if the
+# nearest of them reach the wanted recall.
 ONE_AXIS_ROWS = 20_000_000
 
 # Axes per rotation that a query considers when two axes are joined.
@@ -98,8 +99,12 @@ class CrossPolytope:
         return np.concatenate(out, axis=1)
 
 
-def fit_probes(index: CrossPolytope, rows: np.ndarray, k: int, recall: float) -> int:
-    """Fewest probes per table with which sampled queries find ``recall`` of their neighbours."""
+def fit_probes(index: CrossPolytope, rows: np.ndarray, k: int, recall: float) -> int | None:
+    """Fewest probes per table with which sampled queries find ``recall`` of their neighbours.
+
+    None if the cells that a query considers do not hold so many; with one axis
+    it considers all cells, which always do.
+    """
     queries = rows[:SAMPLE_QUERIES]
     scores = queries @ rows.T
     np.fill_diagonal(scores[:, :len(queries)], -np.inf)
@@ -121,7 +126,8 @@ def fit_probes(index: CrossPolytope, rows: np.ndarray, k: int, recall: float) ->
                 hit = mine[None, :] == aim[:, None]
                 seen = np.where(hit.any(axis=1), hit.argmax(axis=1), most)
             turn[q] = np.minimum(turn[q], seen)
-    return min(most, int(np.quantile(turn, recall, method="higher")) + 1)
+    needed = int(np.quantile(turn, recall, method="higher")) + 1
+    return needed if needed <= most else None
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95,
@@ -140,9 +146,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     count, width, longest = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max("norm")).first()
     asking, wide = asked.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     width = max(width or 1, wide or 1)
-    index = CrossPolytope(width, longest or 1.0, 1 if count <= ONE_AXIS_ROWS else 2)
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()
-    probes = fit_probes(index, matrix(drawn["vector"], width), k, recall) if len(drawn) > 1 else 1
+    sample = matrix(drawn["vector"], width)
+    for axes in (1,) if count <= ONE_AXIS_ROWS else (2, 1):
+        index = CrossPolytope(width, longest or 1.0, axes)
+        probes = fit_probes(index, sample, k, recall) if len(sample) > 1 else 1
+        if probes:
+            break
     parts = max(ceil(asking / QUERY_ROWS), 1)
 
     @F.pandas_udf("array<long>")

@@ -54,6 +54,19 @@ def test_neighbours_reach_the_wanted_recall(spark, vectors):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_small_cells_do_not_cap_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ONE_AXIS_ROWS", 0)
+    rows = np.random.default_rng(6).normal(0, 1, (1000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[7] *= 10  # crowds the others into few cells
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, score string")
+    got = neighbours.nearest_neighbours(table, table.filter("vec_id % 50 = 0"), 10).collect()
+    hits = sum(r["vec_id"] in {i for _, i in brute(rows @ rows[r["query_id"]], range(1000), r["query_id"], 10)}
+               for r in got)
+    assert hits >= 0.9 * 200
+
+
 def test_automaton_finds_one_error():
     trie = toxicity.build_trie({"pathetic": 2.0, "scum": 1.0, "lowei*": 3.0})
     found = {w: toxicity.match(trie, w) for w in (
