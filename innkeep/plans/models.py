@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import (
     CALENDAR_END, CALENDAR_START, OCCUPANCY_WINDOW, calendar_date_key, date_key,
-    day_of_week_sunday0,
+    day_of_week_sunday0, ntz,
 )
 from innkeep.functions.keys import surrogate_key
 from innkeep.functions.money import channel_fee, net_of_fee
@@ -110,7 +110,7 @@ def property_history(extracts: DataFrame, raw_properties: DataFrame | None,
     """
     runs = staged_extracts(extracts, "extract_ts")
     if raw_properties is not None:
-        current = raw_properties.select(F.lit(current_ts).cast("timestamp_ntz").alias("extract_ts"),
+        current = raw_properties.select(ntz(current_ts).alias("extract_ts"),
                                         *raw_properties.columns)
         runs = runs.unionByName(staged_extracts(current, "extract_ts"))
     return replay_snapshots(runs, "property_id", TRACKED_PROPERTY_COLUMNS, "extract_ts") \

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from innkeep.functions.dates import ntz
 from innkeep.functions.keys import surrogate_key
 from innkeep.operators.dedupe import latest_per_key
 from innkeep.operators.history import version_flags
@@ -52,7 +53,7 @@ def test_enrichment_unit_case_and_money_edges(spark):
 def test_surrogate_keys(spark):
     df = spark.createDataFrame(
         [("airbnb", "PROP-00064", "PRP0000000000")], "c string, p string, q string")
-    ts = F.lit(dt.datetime(1900, 1, 1)).cast("timestamp_ntz")
+    ts = ntz(dt.datetime(1900, 1, 1))
     row = df.select(surrogate_key("c").alias("a"), surrogate_key("p", ts).alias("b"),
                     surrogate_key("q", ts).alias("c")).first()
     assert row["a"] == "7592fa175d6eef5711d311a6516a6a9d"
