@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import (
-    bpe, mixing, neighbours, quality, simhash, substrings, token_counts, topk, toxicity, warc)
+    bpe, mixing, neighbours, quality, resampling, sharding, simhash, substrings, token_counts, topk,
+    toxicity, warc)
 from innkeep.session import new_run_dir
+from innkeep.sources.tables import write_table
 
 
 def text_batches(spark: SparkSession, rows: int = 1_000) -> None:
@@ -119,3 +121,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.score_quality(docs, network).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """The shard of every document and its number there; shards hold about equally many bytes."""
+    folder = new_run_dir(spark, "shards")
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    slotted = write_table(sharding.with_slots(docs).select(
+        "doc_id", "size", crc.alias("text_crc32"), "virtual_slot"), f"{folder}/slotted")
+    sharding.rebalance(spark, folder, sharding.slot_sizes(slotted), shards)
+    placed = sharding.place_in_shards(slotted, sharding.read_map(spark, folder),
+                                      ["doc_id", "text_crc32", "size"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def document_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn towards the benchmark texts: weights, scores, ranks."""
+    drawn = resampling.resample(table(spark, source_dir, "documents"),
+                                table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
