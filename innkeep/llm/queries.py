@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm import (
-    bpe, mixing, neighbours, quality, resampling, sharding, simhash, substrings, token_counts, topk,
-    toxicity, warc)
+    bpe, compression, mixing, neighbours, quality, resampling, sharding, simhash, substrings,
+    token_counts, topk, toxicity, warc)
 from innkeep.session import new_run_dir
 from innkeep.sources.tables import write_table
 
@@ -142,3 +142,13 @@ def document_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
     drawn = resampling.resample(table(spark, source_dir, "documents"),
                                 table(spark, source_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indexes, with its error and that of its label."""
+    coded, books = compression.compress(table(spark, source_dir, "embeddings"))
+    stored = write_table(coded, f"{new_run_dir(spark, 'codes')}/codes")
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return compression.label_errors(stored).select(
+        F.col("id").alias("vec_id"), F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(compression.codebooks_digest(books)).alias("codebooks_sha256"))
