@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from bisect import bisect_right, insort
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 4096
 
-# Shards may be this much larger than the average before slots are moved.
+# Slots move when the fullest and the emptiest shard differ by more than this share of the average.
 TOLERANCE = 0.005
 
 
@@ -47,36 +48,47 @@ def plan_map(sizes: Sequence[int], shards: int, current: Sequence[int] | None =
              tolerance: float = TOLERANCE) -> list[int]:
     """The shard of every slot, from the slots' ``sizes``.
 
-    Without a ``current`` map, slots go to the emptiest shard, largest first.
-    With one, slots stay where they are unless their shard no longer exists or
-    is over the average by more than ``tolerance``; then the largest slots that
-    fit move to the emptiest shard. More shards therefore only take slots over,
-    and a map that is balanced already comes back as it was.
+    Slots without a shard go to the emptiest one, largest first: all of them
+    without a ``current`` map, those of removed shards with one. Then slots move
+    from the fullest to the emptiest shard until these two differ by no more
+    than ``tolerance`` times the average, or no move brings them closer. A map
+    that is balanced already comes back as it was, and a new shard only takes
+    slots over.
     """
-    plan = [s if s < shards else -1 for s in current] if current else [-1] * len(sizes)
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
-    for slot, shard in enumerate(plan):
-        if shard >= 0:
-            held[shard].append((sizes[slot], slot))
+    homeless = []
+    for slot, shard in enumerate(current or [shards] * len(sizes)):
+        (held[shard] if shard < shards else homeless).append((sizes[slot], slot))
     loads = [sum(size for size, _ in slots) for slots in held]
-    most = sum(sizes) / shards * (1 + tolerance)
-    homeless = [(size, slot) for slot, size in enumerate(sizes) if plan[slot] < 0]
-    average = sum(sizes) / shards
-    for shard, slots in enumerate(held):
-        if loads[shard] <= most:
-            continue
-        for size, slot in sorted(slots, reverse=True):
-            if 0 < size <= loads[shard] - average:
-                loads[shard] -= size
-                homeless.append((size, slot))
     # Of equally full shards the one with fewer slots comes first, so that slots
     # that are still empty spread out too.
-    lightest = [(load, len(held[shard]), shard) for shard, load in enumerate(loads)]
-    heapq.heapify(lightest)
+    emptiest = [(load, len(held[shard]), shard) for shard, load in enumerate(loads)]
+    heapq.heapify(emptiest)
     for size, slot in sorted(homeless, key=lambda x: (-x[0], x[1])):
-        load, count, shard = heapq.heappop(lightest)
-        plan[slot] = shard
-        heapq.heappush(lightest, (load + size, count + 1, shard))
+        load, count, shard = heapq.heappop(emptiest)
+        held[shard].append((size, slot))
+        loads[shard] += size
+        heapq.heappush(emptiest, (load + size, count + 1, shard))
+
+    for slots in held:
+        slots.sort()
+    while True:
+        full, empty = loads.index(max(loads)), loads.index(min(loads))
+        gap = loads[full] - loads[empty]
+        # The largest slot of up to half the gap, or else the next larger one.
+        at = max(bisect_right(held[full], (gap // 2, len(sizes))) - 1, 0)
+        at += held[full][at][0] == 0 if at + 1 < len(held[full]) else 0
+        size, slot = held[full][at] if held[full] else (0, 0)
+        if gap <= tolerance * sum(loads) / shards or not 0 < size < gap:
+            break
+        held[full].pop(at)
+        insort(held[empty], (size, slot))
+        loads[full] -= size
+        loads[empty] += size
+    plan = [0] * len(sizes)
+    for shard, slots in enumerate(held):
+        for _, slot in slots:
+            plan[slot] = shard
     return plan
 
 
