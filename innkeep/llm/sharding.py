@@ -44,6 +44,27 @@ def slot_sizes(slotted: DataFrame, slots: int = SLOTS) -> list[int]:
     return sizes
 
 
+def _next_move(held: list[list[tuple[int, int]]], loads: list[int],
+               least_gap: float) -> tuple[int, int, int] | None:
+    """From which shard and place a slot should move to which shard, or ``None``.
+
+    The fullest shard gives if it has a slot smaller than its lead over the
+    emptiest one, otherwise the next fullest.
+    """
+    empty = loads.index(min(loads))
+    for full in sorted(range(len(loads)), key=lambda shard: -loads[shard]):
+        gap = loads[full] - loads[empty]
+        if gap <= least_gap:
+            return None
+        slots = held[full]
+        # The largest slot of up to half the lead, or else the next larger one.
+        at = bisect_right(slots, (gap // 2, slots[-1][1] + 1)) - 1
+        at = at if at >= 0 and slots[at][0] else at + 1
+        if at < len(slots) and 0 < slots[at][0] < gap:
+            return full, at, empty
+    return None
+
+
 def plan_map(sizes: Sequence[int], shards: int, current: Sequence[int] | None = None,
              tolerance: float = TOLERANCE) -> list[int]:
     """The shard of every slot, from the slots' ``sizes``.
@@ -52,8 +73,8 @@ def plan_map(sizes: Sequence[int], shards: int, current: Sequence[int] | None =
     without a ``current`` map, those of removed shards with one. Then slots move
     from the fullest to the emptiest shard until these two differ by no more
     than ``tolerance`` times the average, or no move brings them closer. A map
-    that is balanced already comes back as it was, and a new shard only takes
-    slots over.
+    that is balanced already comes back as it was, and a new shard is filled with
+    slots of all the others.
     """
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     homeless = []
@@ -72,16 +93,9 @@ def plan_map(sizes: Sequence[int], shards: int, current: Sequence[int] | None =
 
     for slots in held:
         slots.sort()
-    while True:
-        full, empty = loads.index(max(loads)), loads.index(min(loads))
-        gap = loads[full] - loads[empty]
-        # The largest slot of up to half the gap, or else the next larger one.
-        at = max(bisect_right(held[full], (gap // 2, len(sizes))) - 1, 0)
-        at += held[full][at][0] == 0 if at + 1 < len(held[full]) else 0
-        size, slot = held[full][at] if held[full] else (0, 0)
-        if gap <= tolerance * sum(loads) / shards or not 0 < size < gap:
-            break
-        held[full].pop(at)
+    while move := _next_move(held, loads, tolerance * sum(loads) / shards):
+        full, at, empty = move
+        size, slot = held[full].pop(at)
         insort(held[empty], (size, slot))
         loads[full] -= size
         loads[empty] += size

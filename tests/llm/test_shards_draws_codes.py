@@ -52,12 +52,19 @@ def test_rebalancing_moves_few_slots_and_keeps_old_versions(spark):
 
     assert sharding.rebalance(spark, folder, sizes, 17) == 2
     new = {r["virtual_slot"]: r["shard"] for r in sharding.read_map(spark, folder).collect()}
-    moved = {s for s in new if new[s] != old[s]}
-    assert {new[s] for s in moved} == {16}
-    assert len(moved) == pytest.approx(1024 / 17, abs=8)
+    moved = Counter(new[s] for s in new if new[s] != old[s])
+    assert moved[16] == pytest.approx(1024 / 17, abs=3)
+    assert sum(moved.values()) < 80
+    loads = Counter()
+    for s in new:
+        loads[new[s]] += sizes[s]
+    assert max(loads.values()) < 1.02 * min(loads.values())
     again = {r["virtual_slot"]: r["shard"] for r in sharding.read_map(spark, folder, 1).collect()}
     assert again == old
 
+    # A slot that is larger than a shard should be does not keep the others from spreading.
+    assert Counter(sharding.plan_map([10 ** 6] + [1] * 99, 4, [0] * 100)) == {0: 1, 1: 33, 2: 33, 3: 33}
+
     smaller = sharding.plan_map(sizes, 15, [new[s] for s in range(1024)])
     assert set(smaller) == set(range(15))
 
