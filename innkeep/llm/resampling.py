@@ -6,13 +6,12 @@ weights into a draw without replacement.
 
 A table of 256 bytes lower-cases A-Z and blanks separators directly in UTF-8, so
 that ``bytes.split`` gives the words. The CRC-32 of an n-gram is continued from
-that of its first words, and counters add up the buckets before anything is
+that of its first words, and every task counts its buckets before anything is
 shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import floor, log
 from zlib import crc32
@@ -46,23 +45,22 @@ def _pieces(text: str | None) -> Iterator[list[bytes]]:
         start = end
 
 
-def feature_buckets(text: str | None, longest: int, buckets: int = BUCKETS) -> Counter:
-    """How often each bucket occurs among the runs of 1 to ``longest`` words of a text.
+def feature_hashes(text: str | None, longest: int) -> Iterator[np.ndarray]:
+    """The CRC-32 of every run of 1 to ``longest`` consecutive words, joined by blanks.
 
-    Every word extends the hashes of the runs that end just before it.
+    The hash of a run seeds that of the run with one more word.
     """
-    counts: Counter = Counter()
-    open_runs: list[int] = []
+    last: list[bytes] = []
     for words in _pieces(text):
-        if longest == 1:
-            for word, n in Counter(words).items():
-                counts[crc32(word) % buckets] += n
-            continue
-        for word in words:
-            tail = b" " + word
-            open_runs = [crc32(word)] + [crc32(tail, run) for run in open_runs[:longest - 1]]
-            counts.update(run % buckets for run in open_runs)
-    return counts
+        words = last + words
+        runs = list(map(crc32, words))
+        tails = [b" " + word for word in words] if longest > 1 else []
+        for length in range(1, longest + 1):
+            if length > 1:
+                runs = list(map(crc32, tails[length - 1:], runs))
+            # Runs that end among the last words of the piece before were hashed there.
+            yield np.array(runs[max(len(last) - length + 1, 0):], dtype=np.uint32)
+        last = words[len(words) - longest + 1:] if longest > 1 else []
 
 
 def bucket_counts(docs: DataFrame, longest: int = 1, buckets: int = BUCKETS,
@@ -70,11 +68,13 @@ def bucket_counts(docs: DataFrame, longest: int = 1, buckets: int = BUCKETS,
     """Features of all texts per bucket; every task sends one row per bucket at most."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter = Counter()
+        total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
             for value in batch["text"]:
-                total.update(feature_buckets(value, longest, buckets))
-        yield pd.DataFrame({"bucket": list(total.keys()), "n": list(total.values())}, dtype="int64")
+                for hashes in feature_hashes(value, longest):
+                    total += np.bincount(hashes % np.uint32(buckets), minlength=buckets)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"bucket": used, "n": total[used]})
 
     out = np.zeros(buckets, dtype=np.int64)
     parts = docs.select(F.col(text).alias("text")).mapInPandas(count, "bucket long, n long")
@@ -98,14 +98,13 @@ def weigh(docs: DataFrame, gains: np.ndarray, longest: int = 1, text: str = "tex
     def measure(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
-            counts = feature_buckets(value, longest, buckets)
-            size = len(counts)
-            at = np.fromiter(counts.keys(), dtype=np.int64, count=size)
-            n = np.fromiter(counts.values(), dtype=np.int64, count=size)
-            features = int(n.sum())
-            # m words have m runs of one word, m - 1 of two, and so on.
-            words = features if longest == 1 else sum(map(len, _pieces(value)))
-            rows.append((words, features, int(gains[at] @ n)))
+            words = features = weight = 0
+            for at, hashes in enumerate(feature_hashes(value, longest)):
+                features += len(hashes)
+                weight += int(gains[hashes % np.uint32(buckets)].sum())
+                # Every piece of a text starts with its runs of one word.
+                words += 0 if at % longest else len(hashes)
+            rows.append((words, features, weight))
         return pd.DataFrame(rows, columns=["n_words", "n_features", "weight"], dtype="int64")
 
     return docs.withColumn("_m", measure(F.col(text))).select(

@@ -95,17 +95,22 @@ def plain_features(text, longest):
     return len(words), Counter(crc32(r.encode()) % 10_000 for r in runs)
 
 
+def buckets_of(text, longest):
+    return Counter(int(h) % 10_000 for part in resampling.feature_hashes(text, longest) for h in part)
+
+
 @pytest.mark.parametrize("longest", [1, 3])
 def test_features_equal_those_of_a_regular_expression(longest):
     for text in ("Ab-c'D e\tÄÖ x9\x00y  z", "", None, "one", "a b c a b c", "x" * 10, "É é Z_z {q}"):
-        assert resampling.feature_buckets(text, longest) == plain_features(text, longest)[1]
+        assert buckets_of(text, longest) == plain_features(text, longest)[1]
 
 
 def test_long_texts_are_cut_between_words(monkeypatch):
     text = "alpha beta, gamma " * 50
-    whole = resampling.feature_buckets(text, 2)
+    whole = buckets_of(text, 2)
     monkeypatch.setattr(resampling, "PIECE_BYTES", 7)
-    assert resampling.feature_buckets(text, 2) == whole
+    assert buckets_of(text, 2) == whole
+    assert buckets_of(text, 1) == plain_features(text, 1)[1]
 
 
 @pytest.mark.parametrize("longest", [1, 2])
