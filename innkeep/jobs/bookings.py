@@ -28,13 +28,7 @@ def booking_state_as_of(spark: SparkSession, source_dir: str,
         F.struct("received_at", "feed_offset"), "feed_offset")).scalar()
     arrived = st.stg_bookings(feed.filter(F.struct("received_at", "feed_offset") <= reached),
                               keep=("feed_offset",))
-    known = wh.current_bookings.withColumn("feed_offset", F.lit(None).cast("bigint"))
-    others = [c for c in st.STAGED_BOOKING_COLUMNS if c not in ("booking_id", "updated_at")]
-    # Structs compare field by field with NULL lowest, and maxima are combined before the shuffle.
-    newest = F.max(F.struct("updated_at", "feed_offset", *others)).alias("_s")
-    return (arrived.unionByName(known).groupBy("booking_id").agg(newest)
-            .select("booking_id", "_s.feed_offset",
-                    *[F.col(f"_s.{c}") for c in st.STAGED_BOOKING_COLUMNS if c != "booking_id"]))
+    return st.states_with_feed(wh.current_bookings, arrived)
 
 
 def guest_channel_shifts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from innkeep.sources.schemas import raw_schema
 from innkeep.sources.tables import read_raw, read_seed, table_path, write_table
 
 
+DIMENSIONS = ("dim_property", "dim_channel", "dim_guest", "dim_date")
+
+
 class Warehouse:
     """Raw tables under ``source_dir`` and the models derived from them."""
 
@@ -64,6 +67,11 @@ class Warehouse:
     def dim_property(self) -> DataFrame:
         return m.dim_property(self.property_history)
 
+    def store(self, folder: str, *names: str) -> None:
+        """Write the models ``names`` once and read them back from then on."""
+        for name in names:
+            self.__dict__[name] = write_table(getattr(self, name), f"{folder}/{name}")
+
     def store_dimensions(self, folder: str) -> None:
         """Write the four dimensions once and read them back from then on.
 
@@ -71,9 +79,16 @@ class Warehouse:
         then join against stored tables instead of recomputing the listing
         history every time.
         """
-        for name in ("dim_property", "dim_channel", "dim_guest", "dim_date"):
-            stored = write_table(getattr(self, name), f"{folder}/{name}")
-            self.__dict__[name] = stored
+        self.store(folder, *DIMENSIONS)
+
+    def read_stored(self, folder: str, *names: str) -> None:
+        """Use the models ``names`` that ``store`` left in ``folder``."""
+        for name in names:
+            self.__dict__[name] = self.spark.read.parquet(f"{folder}/{name}")
+
+    @property
+    def dimensions(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in DIMENSIONS}
 
     def fct_bookings_from(self, enriched: DataFrame) -> DataFrame:
         return m.fct_bookings(enriched, self.dim_property, self.dim_channel, self.dim_guest)
@@ -82,6 +97,12 @@ class Warehouse:
     def fct_bookings(self) -> DataFrame:
         return self.fct_bookings_from(self.enriched)
 
+    @cached_property
+    def channel_bookings(self) -> DataFrame:
+        """Bookings with their channel key only, for reports that need no listing and no guest."""
+        keys = self.dim_channel.select("channel_code", "channel_key")
+        return self.enriched.join(keys, "channel_code", "left")
+
     @cached_property
     def expanded_nights(self) -> DataFrame:
         return m.occupying_nights(self.current_bookings)

@@ -7,6 +7,7 @@ snapshot runs, then one run over the current listing table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from innkeep.operators.history import snapshot, versions_at
 from innkeep.plans import models as m
 from innkeep.plans import staging as st
 from innkeep.session import new_run_dir
+from innkeep.sources.publish import candidate_path, publish, read_published
 from innkeep.sources.tables import write_table
 
 TRACKED = st.TRACKED_PROPERTY_COLUMNS
@@ -28,20 +30,27 @@ def property_snapshot_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def property_snapshot_run(spark: SparkSession, source_dir: str,
-                          run_ts: dt.datetime = m.CURRENT_EXTRACT_TS) -> DataFrame:
-    """One snapshot run of the current listing table against stored history.
+                          run_ts: dt.datetime = m.CURRENT_EXTRACT_TS,
+                          root: str | None = None) -> DataFrame:
+    """One snapshot run of the current listing table against the history stored below ``root``.
 
-    The stored history (replayed from the extracts) is written first, the run
-    reads it back, and the new history is written as the next stored
-    version and returned.
+    The new history is stored as the next version, from which the next run goes
+    on. ``run_ts`` must be later than that of every run before. Where nothing is
+    stored yet, the history starts as the replay of the stored extracts.
     """
     wh = Warehouse(spark, source_dir)
-    run = new_run_dir(spark, "listing-history")
-    stored = write_table(m.property_history(wh.raw("property_extracts"), None),
-                         f"{run}/property_history/v=0")
+    root = root or new_run_dir(spark, "listing-history")
+    stored = read_published(spark, root, "property_history")
+    if stored is None:
+        stored = write_table(m.property_history(wh.raw("property_extracts"), None),
+                             candidate_path(root, "property_history"))
     source = st.staged_listings(wh.raw("raw_properties"))
     history = snapshot(stored, source, "property_id", TRACKED, run_ts)
-    return write_table(history.select(*m.HISTORY_COLUMNS), f"{run}/property_history/v=1")
+    version = uuid.uuid4().hex[:12]
+    path = candidate_path(root, "property_history", version)
+    written = write_table(history.select(*m.HISTORY_COLUMNS), path)
+    publish(spark, root, "property_history", path, version)
+    return written
 
 
 def _with_previous(history: DataFrame) -> DataFrame:

@@ -91,15 +91,16 @@ def current_property_versions(spark: SparkSession, source_dir: str) -> DataFrame
     return current_versions(Warehouse(spark, source_dir).dim_property)
 
 
-def _store_fact(wh: Warehouse, name: str, root: str | None) -> DataFrame:
+def _store_fact(wh: Warehouse, name: str, root: str | None, *needs: str) -> DataFrame:
     """Write the fact ``name`` as the new published version below ``root`` and read it back.
 
-    The dimensions are stored first. A join with a stored table shuffles both
-    sides, which lets Spark split a listing that holds many of the bookings.
+    The models that it ``needs`` are stored first. A join with a stored table
+    shuffles both sides, which lets Spark split a listing that holds many of the
+    bookings.
     """
     root = root or new_run_dir(wh.spark, "facts")
     version = uuid.uuid4().hex[:12]
-    wh.store_dimensions(f"{root}/dimensions/v={version}")
+    wh.store(f"{root}/inputs/v={version}", *needs)
     path = candidate_path(root, name, version)
     stored = write_table(getattr(wh, name), path)
     publish(wh.spark, root, name, path, version)
@@ -111,7 +112,7 @@ def fct_bookings(spark: SparkSession, source_dir: str, root: str | None = None)
 
     ``read_published(spark, root, "fct_bookings")`` finds it in later runs.
     """
-    return _store_fact(Warehouse(spark, source_dir), "fct_bookings", root)
+    return _store_fact(Warehouse(spark, source_dir), "fct_bookings", root, "dim_property")
 
 
 def booking_property_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,4 +157,5 @@ def property_date_grid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_occupancy_daily(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Dense daily occupancy fact, published below ``root``."""
-    return _store_fact(Warehouse(spark, source_dir), "fct_occupancy_daily", root)
+    return _store_fact(Warehouse(spark, source_dir), "fct_occupancy_daily", root,
+                       "dim_property", "occupied_nights")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.jobs.context import Warehouse
-from innkeep.operators.contracts import check_counts
+from innkeep.operators.contracts import observed
 from innkeep.plans import quality as q
 from innkeep.plans import staging as st
 from innkeep.session import new_run_dir
@@ -112,37 +112,48 @@ def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     run = new_run_dir(spark, "contract-suite")
     wh.store_dimensions(f"{run}/dims")
-    fct = write_table(wh.fct_bookings, f"{run}/fct_bookings")
-    occupancy = write_table(wh.fct_occupancy_daily, f"{run}/fct_occupancy_daily")
-    dims = {"dim_property": wh.dim_property, "dim_channel": wh.dim_channel,
-            "dim_guest": wh.dim_guest, "dim_date": wh.dim_date}
-    staged = {"stg_properties": st.stg_properties(wh.raw("raw_properties")),
-              "stg_guests": st.stg_guests(wh.raw("raw_guests")),
-              "stg_channels": st.stg_channels(wh.raw("raw_channels"))}
-    enriched = write_table(wh.enriched, f"{run}/bookings_enriched")
-    checks = q.warehouse_checks(_raw(wh), wh.stg_bookings, staged, enriched, dims, fct, occupancy)
-    counts = check_counts(checks)
+    wh.store(run, "enriched", "occupied_nights")
+    wh.store(run, "fct_bookings", "fct_occupancy_daily")
+    counts = q.warehouse_suite({
+        **_raw(wh), **wh.dimensions, "stg_bookings": wh.stg_bookings,
+        "stg_properties": st.stg_properties(wh.raw("raw_properties")),
+        "stg_guests": st.stg_guests(wh.raw("raw_guests")),
+        "stg_channels": st.stg_channels(wh.raw("raw_channels")),
+        "int_bookings_enriched": wh.enriched,
+        "fct_bookings": wh.fct_bookings, "fct_occupancy_daily": wh.fct_occupancy_daily})
     return counts.withColumn("status", F.when(F.col("violations") == 0, "pass").otherwise("fail"))
 
 
+def write_audited_fact(fact: DataFrame, dims: dict[str, DataFrame],
+                       path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the booking fact to ``path``; returns it with the violations of each of its checks.
+
+    Checks of single rows are counted while the fact is written. The others read
+    the stored fact and the dimensions, which should be stored too.
+    """
+    watched, seen = observed(fact, q.booking_fact_rules())
+    stored = write_table(watched, path)
+    counts = {r["check_name"]: r["violations"]
+              for r in q.booking_fact_audit(stored, dims, rules={}).collect()}
+    return stored, {**seen.get, **counts}
+
+
 def publish_with_contract_gate(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
     """Audit a freshly built booking fact and publish it only if every check passes.
 
     The candidate is written to its own version folder first and audited
-    from there; only a clean audit appends it to the publication log, so a
+    there; only a clean audit appends it to the publication log, so a
     failed audit leaves the previously published fact as it was.
     """
     wh = Warehouse(spark, source_dir)
     root = root or new_run_dir(spark, "published")
     version = uuid.uuid4().hex[:12]
+    wh.store_dimensions(f"{root}/dimensions/v={version}")
     path = candidate_path(root, "fct_bookings", version)
-    candidate = write_table(wh.fct_bookings, path)
-    checks = q.booking_fact_checks(candidate, wh.dim_property, wh.dim_channel,
-                                   wh.dim_guest, wh.dim_date)
-    counts = check_counts(checks).collect()
-    passed = all(r["violations"] == 0 for r in counts)
+    _, counts = write_audited_fact(wh.fct_bookings, wh.dimensions, path)
+    passed = not any(counts.values())
     if passed:
         publish(spark, root, "fct_bookings", path, version)
-    rows = [(r["check_name"], int(r["violations"]), passed) for r in counts]
+    rows = [(name, int(n), passed) for name, n in sorted(counts.items())]
     return spark.createDataFrame(rows, "check_name string, violations bigint, published boolean")

@@ -7,9 +7,9 @@ run on the distinct values, not on every row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -55,28 +55,66 @@ def violations(df: DataFrame, predicate: Column, columns: Sequence[str]) -> Data
     return df.filter(F.coalesce(predicate, F.lit(False))).select(*columns)
 
 
-def check_counts(checks: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """``check_name, violations``: the row count of each violations DataFrame.
+def observed(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` with a count of the rows that break each rule, taken while it is written.
 
-    A DataFrame with a column ``rows`` stands for that many rows per row.
-    All counts come out of one plan, so collecting it runs one job.
+    The observation's ``get`` returns the counts by rule once the first action on
+    the returned DataFrame has run, so these checks need no scan of their own.
     """
-    def count(v: DataFrame) -> Column:
-        return F.coalesce(F.sum("rows"), F.lit(0)) if "rows" in v.columns else F.count(F.lit(1))
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(broken).alias(name) for name, broken in rules.items()]), seen
 
-    parts = [v.agg(count(v).alias("violations"))
-             .select(F.lit(name).alias("check_name"), "violations") for name, v in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def table_audit(df: DataFrame, rules: Mapping[str, Column],
+                unique: tuple[str, str] | None = None) -> DataFrame:
+    """``check_name, violations`` of all ``rules`` of one table, in a single scan.
+
+    ``unique`` names a further check and its column: it counts the rows whose
+    non-NULL value occurs more than once.
+    """
+    counts = [F.count_if(broken).alias(f"_{i}") for i, broken in enumerate(rules.values())]
+    names = list(rules)
+    if unique:
+        names.append(unique[0])
+        per_value = df.groupBy(F.col(unique[1]).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *counts)
+        repeated = F.col("_value").isNotNull() & (F.col("_n") > 1)
+        df = per_value
+        counts = [F.sum(f"_{i}").alias(f"_{i}") for i in range(len(rules))]
+        counts.append(F.sum(F.when(repeated, F.col("_n"))).alias(f"_{len(rules)}"))
+    rows = F.array(*[F.struct(F.lit(name).alias("check_name"),
+                              F.coalesce(F.col(f"_{i}"), F.lit(0)).cast("bigint").alias("violations"))
+                     for i, name in enumerate(names)])
+    return df.agg(*counts).select(F.inline(rows))
+
+
+def unknown_keys(child: DataFrame, parents: Mapping[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """``check_name, violations``: rows of ``child`` with a non-NULL key that its parent table lacks.
+
+    ``parents`` gives, per check, the child's column, the parent table and its
+    column. The child is read once for all checks, and its keys are counted
+    before they are compared.
+    """
+    keys = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(column).cast("string").alias("key"))
+                     for name, (column, _, _) in parents.items()])
+    counted = (child.select(F.inline(keys)).filter(F.col("key").isNotNull())
+               .groupBy("check_name", "key").agg(F.count(F.lit(1)).alias("rows")))
+    known = None
+    for name, (_, parent, field) in parents.items():
+        own = parent.select(F.lit(name).alias("check_name"), F.col(field).cast("string").alias("key"))
+        known = own if known is None else known.unionByName(own)
+    missing = (counted.join(known, ["check_name", "key"], "left_anti")
+               .groupBy("check_name").agg(F.sum("rows").alias("_n")))
+    names = F.explode(F.array(*[F.lit(name) for name in parents])).alias("check_name")
+    return (child.sparkSession.range(1).select(names).join(missing, "check_name", "left")
+            .select("check_name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("violations")))
 
 
 class ContractFailed(RuntimeError):
     """At least one contract found violations; nothing was published."""
 
 
-def assert_passed(counts_rows: Sequence) -> None:
-    failed = {r["check_name"]: r["violations"] for r in counts_rows if r["violations"]}
+def assert_passed(counts: Mapping[str, int]) -> None:
+    """Raise ``ContractFailed`` if any check has violations."""
+    failed = {name: n for name, n in counts.items() if n}
     if failed:
         raise ContractFailed(f"contract violations: {failed}")

@@ -36,7 +36,8 @@ def _version(attrs: Sequence[Column], names: Sequence[str], valid_from: Column,
 
 
 def snapshot(history: DataFrame | None, source: DataFrame, key: str, tracked: Sequence[str],
-             run_ts: dt.datetime, open_end: dt.datetime = END_OF_TIME) -> DataFrame:
+             run_ts: dt.datetime, open_end: dt.datetime = END_OF_TIME,
+             names: Sequence[str] = tuple(VALIDITY)) -> DataFrame:
     """One snapshot run: compare ``source`` with the open versions of ``history``.
 
     ``source`` must have one row per ``key`` (see ``unique_rows_per_key``).
@@ -54,8 +55,13 @@ def snapshot(history: DataFrame | None, source: DataFrame, key: str, tracked: Se
     ======================  ==============  =========================================
 
     Closed versions pass through untouched. The run fails if ``run_ts`` is
-    not later than every open version's ``valid_from``.
+    not later than every open version's ``valid_from``. ``names`` are the
+    history's own names for ``valid_from``, ``valid_to`` and ``is_deleted``.
     """
+    if tuple(names) != tuple(VALIDITY):
+        stored = history and history.withColumnsRenamed(dict(zip(names, VALIDITY)))
+        return snapshot(stored, source, key, tracked, run_ts, open_end).withColumnsRenamed(
+            dict(zip(VALIDITY, names)))
     attrs = [c for c in source.columns]
     others = [c for c in attrs if c != key]
     run, end = ntz(run_ts), ntz(open_end)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import hours_between, month_label, ntz
 from innkeep.operators.contracts import (
-    null_counts, orphans, repeated_values, unexpected_values, violations,
+    null_counts, orphans, repeated_values, table_audit, unexpected_values, unknown_keys, violations,
 )
 from innkeep.plans.models import ACCEPTED_STATUSES
 from innkeep.sources.schemas import BOOKING_COLUMNS
@@ -164,73 +165,65 @@ def accepted_status_violations(stg: DataFrame) -> DataFrame:
     return unexpected_values(stg, "booking_status", ACCEPTED_STATUSES)
 
 
-def _rows_with_repeated(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values of ``column`` in more than one row, with their number of ``rows``."""
-    return repeated_values(df, column).withColumnRenamed("occurrences", "rows")
-
-
-def _unknown_keys(fct: DataFrame, column: str, dim: DataFrame, dim_column: str) -> DataFrame:
-    """Non-NULL keys of the fact without a row in the dimension, with their number of ``rows``."""
-    return orphans(fct, column, dim, dim_column).withColumnRenamed("occurrences", "rows")
-
-
-def booking_fact_checks(fct: DataFrame, dim_property: DataFrame, dim_channel: DataFrame,
-                        dim_guest: DataFrame, dim_date: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The checks that gate publishing of the booking fact, as violations DataFrames."""
-    return [
-        ("booking_key_not_null", fct.filter(F.col("booking_key").isNull())),
-        ("booking_key_unique", _rows_with_repeated(fct, "booking_key")),
-        ("booking_id_not_null", fct.filter(F.col("booking_id").isNull())),
-        ("booking_id_unique", _rows_with_repeated(fct, "booking_id")),
-        ("status_accepted", fct.filter(F.col("booking_status").isNotNull()
-                                       & ~F.col("booking_status").isin(*ACCEPTED_STATUSES))),
-        ("net_revenue_non_negative", net_revenue_violations(fct)),
-        ("property_key_known", _unknown_keys(fct, "property_key", dim_property, "property_key")),
-        ("channel_key_known", _unknown_keys(fct, "channel_key", dim_channel, "channel_key")),
-        ("guest_key_known", _unknown_keys(fct, "guest_key", dim_guest, "guest_key")),
-        ("date_key_known", _unknown_keys(fct, "check_in_date_key", dim_date, "date_key")),
-    ]
-
-
-def warehouse_checks(raw: dict, stg: DataFrame, staged: dict, enriched: DataFrame, dims: dict,
-                     fct: DataFrame, occupancy: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Every data test of the warehouse, from the sources to the marts."""
-    checks: list[tuple[str, DataFrame]] = []
+def booking_fact_rules() -> dict[str, Column]:
+    """Checks of the booking fact that look at one row at a time: when a row breaks them."""
+    return {
+        "booking_key_not_null": F.col("booking_key").isNull(),
+        "booking_id_not_null": F.col("booking_id").isNull(),
+        "status_accepted": ~F.col("booking_status").isin(*ACCEPTED_STATUSES),
+        "net_revenue_non_negative": F.col("net_revenue") < 0,
+    }
 
-    def not_null(table: str, df: DataFrame, col: str) -> None:
-        checks.append((f"not_null:{table}.{col}", df.filter(F.col(col).isNull())))
 
-    def unique(table: str, df: DataFrame, col: str) -> None:
-        checks.append((f"unique:{table}.{col}", repeated_values(df, col)))
+def booking_fact_audit(fct: DataFrame, dims: dict[str, DataFrame], prefix: str = "",
+                       rules: dict[str, Column] | None = None) -> DataFrame:
+    """``check_name, violations`` of all checks of the booking fact.
 
-    for table, col in UNIQUE_SOURCE_COLUMNS:
-        not_null(table, raw[table], col)
-        unique(table, raw[table], col)
-    not_null("stg_bookings", stg, "booking_id")
-    unique("stg_bookings", stg, "booking_id")
-    not_null("stg_bookings", stg, "property_id")
-    not_null("stg_bookings", stg, "channel_code")
-    checks.append(("accepted_values:stg_bookings.booking_status", accepted_status_violations(stg)))
-    for table, col in [("stg_properties", "property_id"), ("stg_guests", "guest_id"),
-                       ("stg_channels", "channel_code")]:
-        not_null(table, staged[table], col)
-        unique(table, staged[table], col)
-    not_null("int_bookings_enriched", enriched, "booking_id")
-    unique("int_bookings_enriched", enriched, "booking_id")
-    for table, col in [("dim_property", "property_key"), ("dim_channel", "channel_key"),
-                       ("dim_channel", "channel_code"), ("dim_guest", "guest_key"),
-                       ("dim_date", "date_key")]:
-        not_null(table, dims[table], col)
-        unique(table, dims[table], col)
-    not_null("dim_property", dims["dim_property"], "property_id")
-    for name, v in booking_fact_checks(fct, dims["dim_property"], dims["dim_channel"],
-                                       dims["dim_guest"], dims["dim_date"]):
-        checks.append((f"fct_bookings:{name}", v))
-    not_null("fct_occupancy_daily", occupancy, "occupancy_key")
-    unique("fct_occupancy_daily", occupancy, "occupancy_key")
-    checks.append(("relationships:fct_occupancy_daily.property_key",
-                   _unknown_keys(occupancy, "property_key", dims["dim_property"], "property_key")))
-    checks.append(("relationships:fct_occupancy_daily.date_key",
-                   _unknown_keys(occupancy, "date_key", dims["dim_date"], "date_key")))
-    checks.append(("assert_checkout_after_checkin", stay_date_violations(stg)))
-    return checks
+    Pass ``rules={}`` if the checks of single rows were counted already.
+    """
+    rules = {f"{prefix}{name}": broken
+             for name, broken in (booking_fact_rules() if rules is None else rules).items()}
+    return (table_audit(fct, rules, (f"{prefix}booking_id_unique", "booking_id"))
+            .unionByName(table_audit(fct, {}, (f"{prefix}booking_key_unique", "booking_key")))
+            .unionByName(unknown_keys(fct, {
+                f"{prefix}property_key_known": ("property_key", dims["dim_property"], "property_key"),
+                f"{prefix}channel_key_known": ("channel_key", dims["dim_channel"], "channel_key"),
+                f"{prefix}guest_key_known": ("guest_key", dims["dim_guest"], "guest_key"),
+                f"{prefix}date_key_known": ("check_in_date_key", dims["dim_date"], "date_key"),
+            })))
+
+
+# Per table, the columns that must be filled. The first ones must not repeat either.
+FILLED = {
+    "raw_bookings": ["booking_id"], "raw_properties": ["property_id"],
+    "raw_guests": ["guest_id"], "raw_channels": ["channel_code"],
+    "stg_bookings": ["booking_id", "property_id", "channel_code"],
+    "stg_properties": ["property_id"], "stg_guests": ["guest_id"], "stg_channels": ["channel_code"],
+    "int_bookings_enriched": ["booking_id"],
+    "dim_property": ["property_key", "property_id"], "dim_channel": ["channel_key", "channel_code"],
+    "dim_guest": ["guest_key"], "dim_date": ["date_key"], "fct_occupancy_daily": ["occupancy_key"],
+}
+
+
+def warehouse_suite(tables: dict[str, DataFrame]) -> DataFrame:
+    """``check_name, violations`` of every data test, from the sources to the marts.
+
+    ``violations`` counts rows. One scan per table serves all tests that look at
+    single rows and the test of its key.
+    """
+    out = []
+    for table, columns in FILLED.items():
+        rules = {f"not_null:{table}.{c}": F.col(c).isNull() for c in columns}
+        if table == "stg_bookings":
+            rules["accepted_values:stg_bookings.booking_status"] = \
+                ~F.col("booking_status").isin(*ACCEPTED_STATUSES)
+            rules["assert_checkout_after_checkin"] = F.col("check_out_date") <= F.col("check_in_date")
+        out.append(table_audit(tables[table], rules, (f"unique:{table}.{columns[0]}", columns[0])))
+    out.append(table_audit(tables["dim_channel"], {}, ("unique:dim_channel.channel_code", "channel_code")))
+    out.append(booking_fact_audit(tables["fct_bookings"], tables, "fct_bookings:"))
+    out.append(unknown_keys(tables["fct_occupancy_daily"], {
+        "relationships:fct_occupancy_daily.property_key":
+            ("property_key", tables["dim_property"], "property_key"),
+        "relationships:fct_occupancy_daily.date_key": ("date_key", tables["dim_date"], "date_key"),
+    }))
+    return reduce(DataFrame.unionByName, out)

@@ -87,6 +87,22 @@ def latest_bookings(staged: DataFrame) -> DataFrame:
     return latest_per_key(staged, ["booking_id"], ["updated_at"], what="booking rows")
 
 
+def states_with_feed(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One row per booking from its ``known`` state and staged feed rows (with ``feed_offset``).
+
+    The greatest ``updated_at`` wins, NULL lowest. On a tie feed rows beat the
+    known state, and the greatest offset wins among them. ``feed_offset`` is NULL
+    for states that come from ``known``.
+    """
+    known = known.withColumn("feed_offset", F.lit(None).cast("bigint"))
+    others = [c for c in STAGED_BOOKING_COLUMNS if c not in ("booking_id", "updated_at")]
+    # Structs compare field by field with NULL lowest, and maxima are combined before the shuffle.
+    newest = F.max(F.struct("updated_at", "feed_offset", *others)).alias("_s")
+    return (arrived.unionByName(known).groupBy("booking_id").agg(newest)
+            .select("booking_id", "_s.feed_offset",
+                    *[F.col(f"_s.{c}") for c in STAGED_BOOKING_COLUMNS if c != "booking_id"]))
+
+
 def current_bookings(raw_bookings: DataFrame) -> DataFrame:
     """Staged raw bookings reduced to the latest state of each booking."""
     return latest_bookings(stg_bookings(raw_bookings))

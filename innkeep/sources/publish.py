@@ -11,13 +11,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version string, path string, published_at timestamp_ntz, seq bigint"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, in whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _log_path(root: str, name: str) -> str:
     return f"{root}/_published/{name}"
 
@@ -37,10 +42,9 @@ def publish(spark: SparkSession, root: str, name: str, path: str, version: str,
 
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest published version of ``name``, or ``None``."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root, name))
-    except AnalysisException:
+    if not path_exists(spark, _log_path(root, name)):
         return None
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root, name))
     newest = log.orderBy(F.col("seq").desc()).select("path").limit(1).collect()
     return newest[0]["path"] if newest else None
 

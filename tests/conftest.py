@@ -28,3 +28,11 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def rentals_dir(spark, tmp_path_factory):
+    """The hand-made source of ``rentals.py``, written once."""
+    import rentals
+
+    return rentals.write_source(spark, tmp_path_factory.mktemp("rentals"))

@@ -5,11 +5,12 @@ from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from innkeep.jobs import quality
-from innkeep.operators.contracts import check_counts, orphans, repeated_values
+from innkeep.operators.contracts import orphans, repeated_values, table_audit, unknown_keys
 from innkeep.session import new_run_dir
-from innkeep.sources.publish import publish, published_path
+from innkeep.sources.publish import publish, published_path, read_published
 from innkeep.sources.schemas import raw_schema
 from innkeep.sources.tables import SchemaMismatch, read_seed, read_source
 
@@ -19,9 +20,22 @@ def test_checks_find_planted_faults(spark):
     parent = spark.createDataFrame([("a",), ("b",)], "k string")
     assert {tuple(r) for r in repeated_values(child, "k").collect()} == {("a", 2)}
     assert {tuple(r) for r in orphans(child, "k", parent, "k").collect()} == {("zz", 1)}
-    counts = {r["check_name"]: r["violations"] for r in check_counts(
-        [("dup", repeated_values(child, "k")), ("none", parent.filter("k = 'q'"))]).collect()}
-    assert counts == {"dup": 1, "none": 0}
+    counts = {r["check_name"]: r["violations"] for r in table_audit(
+        child, {"filled": F.col("k").isNull(), "none": F.col("k") == "q"}, ("dup", "k"))
+        .unionByName(table_audit(parent, {}, ("single", "k")))
+        .unionByName(unknown_keys(child, {"lost": ("k", parent, "k"), "found": ("k", child, "k")}))
+        .collect()}
+    assert counts == {"filled": 1, "none": 0, "dup": 2, "single": 0, "lost": 1, "found": 0}
+    empty = table_audit(child.limit(0), {"filled": F.col("k").isNull()}, ("dup", "k"))
+    assert [tuple(r) for r in empty.collect()] == [("filled", 0), ("dup", 0)]
+
+
+def test_gate_publishes_a_clean_fact(spark, rentals_dir):
+    root = new_run_dir(spark, "test-gate")
+    result = quality.publish_with_contract_gate(spark, rentals_dir, root).collect()
+    assert len(result) == 10
+    assert all(r["published"] and r["violations"] == 0 for r in result)
+    assert read_published(spark, root, "fct_bookings").count() == 4
 
 
 def test_gate_keeps_previous_version_on_failure(spark, small):
