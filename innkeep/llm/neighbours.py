@@ -130,13 +130,29 @@ def fit_probes(index: CrossPolytope, rows: np.ndarray, k: int, recall: float) ->
     return needed if needed <= most else None
 
 
+def rounded_keys(scores: np.ndarray, k: int) -> np.ndarray:
+    """Whole numbers that order each row's scores near its ``k``-th best, ties to the earlier column.
+
+    Scores are rounded to 44 bits of the ``k``-th best one, so that equal vectors
+    tie whatever the order of their sums, and however long other vectors are.
+    """
+    count = scores.shape[1]
+    if count <= k:
+        return scores
+    last = np.abs(np.partition(scores, count - k, axis=1)[:, [count - k]])
+    near = np.clip(scores / np.maximum(last, 1e-300), -2, 2)
+    return np.rint(near * 2.0 ** 44).astype(np.int64) * (1 << 17) - np.arange(count)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95,
                        id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: rows of ``vectors`` with the largest inner products.
 
     Scores are exact, in double precision; which rows are found is approximate,
-    with about the wanted ``recall``. Rows with the query's own id are no
-    candidates and ties go to the smaller id. Rows without id, without vector,
+    with about the wanted ``recall``. A query whose cells hold fewer than ``k``
+    rows is compared with all rows, so every query gets ``k`` of them, or all if
+    there are fewer. Rows with the query's own id are no candidates and ties go to
+    the smaller id. Rows without id, without vector,
     with NULL or non-finite components or with length zero take no part.
     Shorter vectors count as padded with zeros; repeated rows count once.
     """
@@ -171,11 +187,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
     filed = (placed.join(sizes, "cell").select("id", "vector", "cell", block.alias("block"))
              .select("*", every_part.alias("part")))
-    sent = (asked.select("id", "vector", F.explode(near_cells("vector")).alias("cell"))
-            .join(sizes, "cell")
-            .select("id", "vector", "cell",
-                    F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
-                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+
+    def visits(queries: DataFrame, cells: F.Column) -> DataFrame:
+        return (queries.select("id", "vector", F.explode(cells).alias("cell")).join(sizes, "cell")
+                .select("id", "vector", "cell",
+                        F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"),
+                        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or rows.empty:
@@ -185,11 +202,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         rows = rows.drop_duplicates("id").sort_values("id")
         ids, query_ids = rows["id"].to_numpy(), asked["id"].to_numpy()
         a, b = matrix(asked["vector"], width), matrix(rows["vector"], width)
-        # Scores rounded to 44 bits, then smaller ids: equal vectors tie whatever the order of sums.
-        unit = (a / np.linalg.norm(a, axis=1, keepdims=True)) @ (b / index.longest).T
-        keys = np.rint(unit * 2.0 ** 44).astype(np.int64) * (1 << 17) - np.arange(len(ids))
-        keys[ids[None, :] == query_ids[:, None]] = np.iinfo(np.int64).min
-        at = best_columns(keys, k)
+        scores = a @ b.T
+        scores[ids[None, :] == query_ids[:, None]] = -np.inf
+        at = best_columns(rounded_keys(scores, k), k)
         who = np.repeat(np.arange(len(a)), at.shape[1])
         at = at.ravel()
         other = ids[at] != query_ids[who]
@@ -198,6 +213,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                              "score": np.einsum("ij,ij->i", a[who], b[at])})
 
     keys = ("cell", "block", "part")
-    found = (sent.groupBy(*keys).cogroup(filed.groupBy(*keys))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
-    return ranked(found, k, TABLES)
+
+    def search(sent: DataFrame) -> DataFrame:
+        found = (sent.groupBy(*keys).cogroup(filed.groupBy(*keys))
+                 .applyInPandas(compare, "query_id long, vec_id long, score double"))
+        return ranked(found, k, TABLES)
+
+    found = search(visits(asked, near_cells("vector"))).checkpoint()
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    # The cells of the first table hold every row once.
+    rest = search(visits(short, F.sequence(F.lit(0), F.lit(index.cells - 1))))
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").unionByName(rest)

@@ -24,9 +24,14 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def _record_id(id: Column) -> Column:
-    name = F.md5(F.coalesce(id.cast("string"), F.lit("")))
-    parts = [F.substring(name, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
-    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
+    """A URN from which the id can be read back; a NULL id leaves it empty."""
+    return F.concat(F.lit("<urn:page:"), F.url_encode(F.coalesce(id.cast("string"), F.lit(""))), F.lit(">"))
+
+
+def header_field(name: str) -> Column:
+    """The value of a field in the column ``header``; NULL if it is missing or empty."""
+    value = F.regexp_extract("header", rf"(?md)^{name}: ([^\r\n]*)", 1)
+    return F.when(value != "", value)
 
 
 def _header(captured_at: str) -> Column:
@@ -77,8 +82,7 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
     (records.join(firsts, "address")
      .withColumn("record_type", F.when(repeats, "revisit").otherwise("response"))
      .withColumn("refers_to", F.when(repeats, F.col("first")))
-     .select("id", "record_type", "refers_to", "address", "payload_digest", "payload_bytes",
-             _header(captured_at).alias("header"))
+     .select("id", "address", _header(captured_at).alias("header"))
      .write.parquet(f"{folder}/headers"))
     # The id enters as its hash, which is set for NULL too. Join and removal of
     # repeated rows then share one key, and payloads are shuffled once.
@@ -93,23 +97,31 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of an archive with its full payload.
 
     Columns: ``id, record_type, refers_to, payload_bytes, payload_digest,
-    header, payload``. Length and digest are computed from the stored bytes. A
-    payload that does not match its address, or a header without its payload,
-    stops the read.
+    header, payload``. Type, reference and digest are read from the stored
+    headers. A payload that does not match its address, a header without its
+    payload, and a header whose digest or length is not that of its payload stop
+    the read.
     """
     stored = spark.read.parquet(f"{folder}/payloads")
-    whole = F.col("address") == F.sha2("payload", 256)
     payloads = stored.select(
-        F.when(whole, F.col("address")).otherwise(
-            F.raise_error(F.concat(F.lit("damaged payload "), "address"))).alias("_address"),
+        F.col("address").alias("_address"), (F.col("address") == F.sha2("payload", 256)).alias("_whole"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"), "payload")
-    headers = spark.read.parquet(f"{folder}/headers").drop("payload_bytes", "payload_digest")
-    found = F.when(F.col("_address").isNotNull(), F.col("record_type")).otherwise(
-        F.raise_error(F.concat(F.lit("missing payload "), "address")))
-    return headers.join(payloads, F.col("address") == F.col("_address"), "left").select(
-        "id", found.alias("record_type"), "refers_to", "payload_bytes", "payload_digest",
-        "header", "payload")
+        base32_sha1(F.col("payload")).alias("_digest"), "payload")
+    headers = spark.read.parquet(f"{folder}/headers").select("id", "address", "header")
+    kind = header_field("WARC-Type")
+    body = F.when(kind == "revisit", F.lit(0)).otherwise(F.col("payload_bytes"))
+    agrees = ((header_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("_digest")))
+              & (header_field("Content-Length").cast("long") == body))
+    fault = (F.when(F.col("_address").isNull(), "missing payload ")
+             .when(~F.col("_whole"), "damaged payload ")
+             .when(~F.coalesce(agrees, F.lit(False)), "header does not match payload "))
+    named = F.url_decode(F.regexp_extract(header_field("WARC-Refers-To"), "^<urn:page:(.*)>$", 1))
+    return (headers.join(payloads, F.col("address") == F.col("_address"), "left")
+            .select("id", F.when(fault.isNull(), kind).otherwise(
+                        F.raise_error(F.concat(fault, "address"))).alias("record_type"),
+                    F.when(named != "", named).cast(headers.schema["id"].dataType).alias("refers_to"),
+                    "payload_bytes", F.substring(header_field("WARC-Payload-Digest"), 6, 32)
+                    .alias("payload_digest"), "header", "payload"))
 
 
 def record_bytes() -> Column:

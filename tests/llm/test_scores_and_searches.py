@@ -54,6 +54,34 @@ def test_neighbours_reach_the_wanted_recall(spark, vectors):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [1, 3, 6, 21])
+def test_small_tables_return_every_candidate(spark, count):
+    rows = np.random.default_rng(count).normal(0, 1, (count, 16))
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, score string")
+    got = neighbours.nearest_neighbours(table, table, 20).collect()
+    for query in range(count):
+        mine = sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == query)
+        expected = [i for _, i in brute(rows @ rows[query], range(count), query, 20)]
+        assert mine == list(enumerate(expected, 1))
+
+
+def test_lonely_queries_and_very_long_vectors(spark):
+    """Queries far from all clusters get their rows; one huge vector does not blur the others' order."""
+    draw = np.random.default_rng(8)
+    rows = np.repeat(draw.normal(0, 1, (4, 16)), 150, axis=0) + draw.normal(0, 0.01, (600, 16))
+    rows[:6] = draw.normal(0, 1, (6, 16))
+    rows[599] *= 1e12
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, score string")
+    queries = [*range(6), *range(10, 590, 20)]
+    got = neighbours.nearest_neighbours(table, table.filter(F.col("vec_id").isin(queries)), 20).collect()
+    assert len(got) == 20 * len(queries)
+    hits = sum(r["vec_id"] in {i for _, i in brute(rows @ rows[r["query_id"]], range(600), r["query_id"], 20)}
+               for r in got)
+    assert hits >= 0.9 * len(got)
+
+
 def test_small_cells_do_not_cap_the_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ONE_AXIS_ROWS", 0)
     rows = np.random.default_rng(6).normal(0, 1, (1000, 64))
@@ -164,3 +192,15 @@ def test_damaged_payload_stops_the_read(spark, tmp_path):
     spark.read.parquet(f"{tmp_path}/a/headers").write.parquet(f"{tmp_path}/b/headers")
     with pytest.raises(Exception, match="damaged payload"):
         warc.read_archive(spark, f"{tmp_path}/b").collect()
+
+
+@pytest.mark.parametrize("old,new", [("sha1:", "sha1:A"), ("Content-Length: 4", "Content-Length: 5")])
+def test_header_that_contradicts_its_payload_stops_the_read(spark, tmp_path, old, new):
+    df = spark.createDataFrame([(1, "http://a", "text")], "page_id long, url string, html string")
+    warc.write_archive(df, f"{tmp_path}/a")
+    # Deliberately corrupted for this test.
+    (spark.read.parquet(f"{tmp_path}/a/headers").withColumn("header", F.replace("header", F.lit(old), F.lit(new)))
+     .write.parquet(f"{tmp_path}/b/headers"))
+    spark.read.parquet(f"{tmp_path}/a/payloads").write.parquet(f"{tmp_path}/b/payloads")
+    with pytest.raises(Exception, match="header does not match"):
+        warc.read_archive(spark, f"{tmp_path}/b").collect()
