@@ -407,3 +407,85 @@ SELECT b.booking_id,
             THEN CAST(strftime(b.check_in_date, '%Y%m%d') AS INTEGER) END AS check_in_date_key
 FROM ({_CURRENT}) b
 """
+
+# The booking table after a feed batch (or the whole feed): the newest state of every booking.
+_STATES = f"""
+SELECT * FROM (
+  SELECT s.*, b.batch AS state_batch, row_number() OVER (
+      PARTITION BY b.batch, s.booking_id
+      ORDER BY s.updated_at DESC NULLS LAST, s.feed_offset DESC NULLS LAST) AS n
+  FROM (SELECT 0 AS batch UNION SELECT DISTINCT batch_id FROM booking_feed) b
+  JOIN (
+    SELECT 0 AS batch_id, NULL AS feed_offset, booking_id, channel_code, booking_status,
+           check_in_date, check_out_date, gross_amount, updated_at FROM ({_CURRENT})
+    UNION ALL
+    SELECT batch_id, feed_offset, booking_id, lower(channel), lower(status), check_in, check_out,
+           gross_amount, updated_at FROM booking_feed
+  ) s ON s.batch_id <= b.batch
+) WHERE n = 1
+"""
+
+BOOKING_PICKUP_BY_STAY_MONTH = f"""
+WITH nights AS (
+  SELECT state_batch, strftime(d, '%Y-%m') AS month, count(*) AS nights
+  FROM ({_STATES}), generate_series(check_in_date, check_out_date - 1, INTERVAL 1 DAY) AS t(d)
+  WHERE booking_status IN ('confirmed', 'completed') AND check_in_date < check_out_date
+  GROUP BY 1, 2
+), batches AS (
+  SELECT batch, lag(batch) OVER (ORDER BY batch) AS previous
+  FROM (SELECT 0 AS batch UNION SELECT DISTINCT batch_id FROM booking_feed)
+)
+SELECT CAST(b.batch AS INTEGER) AS batch_id, m.month, coalesce(a.nights, 0) AS nights,
+       coalesce(a.nights, 0) - coalesce(p.nights, 0) AS pickup
+FROM batches b CROSS JOIN (SELECT DISTINCT month FROM nights) m
+LEFT JOIN nights a ON a.state_batch = b.batch AND a.month = m.month
+LEFT JOIN nights p ON p.state_batch = b.previous AND p.month = m.month
+WHERE b.previous IS NOT NULL AND (a.nights IS NOT NULL OR p.nights IS NOT NULL)
+"""
+
+REVENUE_BRIDGE_BY_MONTH = f"""
+WITH valued AS (
+  SELECT s.state_batch, s.booking_id, strftime(s.check_in_date, '%Y-%m') AS month,
+         coalesce(s.booking_status IN ('confirmed', 'completed'), false)
+           AND s.check_in_date IS NOT NULL AS live,
+         coalesce(CAST(round(s.gross_amount * (1 - coalesce(f.fee_rate, 0)), 2) AS DECIMAL(12,2)), 0)
+           AS amount
+  FROM ({_STATES}) s LEFT JOIN channel_fee_rates f ON f.channel_code = s.channel_code
+  WHERE s.state_batch = 0 OR s.state_batch = (SELECT max(batch_id) FROM booking_feed)
+), a AS (SELECT * FROM valued WHERE state_batch = 0), z AS (SELECT * FROM valued WHERE state_batch > 0),
+moves AS (
+  SELECT month, 'opening' AS cause, amount FROM a WHERE live
+  UNION ALL SELECT month, 'closing', amount FROM z WHERE live
+  UNION ALL SELECT z.month, 'added', z.amount FROM z WHERE live
+    AND NOT EXISTS (FROM a WHERE a.booking_id = z.booking_id)
+  UNION ALL SELECT a.month, 'lost', -a.amount FROM a JOIN z USING (booking_id) WHERE a.live AND NOT z.live
+  UNION ALL SELECT z.month, 'revived', z.amount FROM a JOIN z USING (booking_id)
+    WHERE NOT a.live AND z.live
+  UNION ALL SELECT a.month, 'repriced', z.amount - a.amount FROM a JOIN z USING (booking_id)
+    WHERE a.live AND z.live AND a.month = z.month
+  UNION ALL SELECT a.month, 'moved', -a.amount FROM a JOIN z USING (booking_id)
+    WHERE a.live AND z.live AND a.month <> z.month
+  UNION ALL SELECT z.month, 'moved', z.amount FROM a JOIN z USING (booking_id)
+    WHERE a.live AND z.live AND a.month <> z.month
+)
+SELECT month,
+       {", ".join(f"CAST(coalesce(sum(amount) FILTER (cause = '{c}'), 0) AS DECIMAL(22,2)) AS {c}"
+                  for c in ("opening", "added", "lost", "revived", "moved", "repriced", "closing"))}
+FROM moves GROUP BY month
+"""
+
+BOOKING_CANCELLATION_CURVE = """
+WITH used AS (
+  SELECT lower(channel) AS channel_code,
+         CASE WHEN lower(status) = 'cancelled' THEN check_in - CAST(cancelled_at AS DATE) END AS ahead
+  FROM closed_bookings
+  WHERE status IS NOT NULL AND check_in IS NOT NULL
+    AND (lower(status) <> 'cancelled' OR cancelled_at IS NOT NULL)
+)
+SELECT c.channel_code, CAST(c.ahead AS INTEGER) AS days_before, count(*) AS bookings,
+       count(*) FILTER (u.ahead = c.ahead) AS cancelled,
+       100.0 * count(*) FILTER (u.ahead >= c.ahead) / count(*) AS cancelled_pct
+FROM (SELECT DISTINCT channel_code, ahead FROM used WHERE ahead IS NOT NULL) c
+JOIN used u ON u.channel_code IS NOT DISTINCT FROM c.channel_code
+GROUP BY c.channel_code, c.ahead
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import (
@@ -164,19 +164,28 @@ def occupied_nights(expanded: DataFrame) -> DataFrame:
             .select("property_id", "occupied_date", "booking_id"))
 
 
-def property_date_grid(dim_property_df: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Every current listing on every date between the first and last occupied night."""
-    first, last = bounds(occupied, "occupied_date")
+def _listing_days(dim_property_df: DataFrame, first: Column, last: Column) -> DataFrame:
     listings = current_versions(dim_property_df).select("property_key", "property_id")
     return (dense_grid(listings, first, last, "calendar_date")
             .withColumn("date_key", date_key("calendar_date")))
 
 
-def fct_occupancy_daily(dim_property_df: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Dense daily occupancy: each grid cell flagged occupied (with its booking) or vacant."""
-    grid = property_date_grid(dim_property_df, occupied)
+def property_date_grid(dim_property_df: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Every current listing on every date between the first and last occupied night."""
+    return _listing_days(dim_property_df, *bounds(occupied, "occupied_date"))
+
+
+def fct_occupancy_between(dim_property_df: DataFrame, occupied: DataFrame, first: Column,
+                          last: Column) -> DataFrame:
+    """Dense daily occupancy from ``first`` to ``last``: each cell occupied (with its booking) or vacant."""
+    grid = _listing_days(dim_property_df, first, last)
     obs = occupied.withColumnRenamed("occupied_date", "calendar_date")
     return (grid.join(obs, ["property_id", "calendar_date"], "left")
             .select(surrogate_key("property_key", "date_key").alias("occupancy_key"),
                     "property_key", "date_key",
                     F.col("booking_id").isNotNull().alias("is_occupied"), "booking_id"))
+
+
+def fct_occupancy_daily(dim_property_df: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Dense daily occupancy between the first and the last occupied night."""
+    return fct_occupancy_between(dim_property_df, occupied, *bounds(occupied, "occupied_date"))

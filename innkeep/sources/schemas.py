@@ -31,10 +31,17 @@ RAW_TABLE_DDL = {
     "channel_fee_rates": "channel_code string, fee_rate decimal(5,4)",
 }
 
+# Bookings of earlier seasons. The archive is read where it is and never landed.
+CLOSED_BOOKINGS_DDL = (
+    "closed_id bigint, property_id string, guest_id string, channel string, rate_plan string, "
+    "party_size int, check_in date, check_out date, gross_amount decimal(12,2), status string, "
+    "created_at timestamp_ntz, cancelled_at timestamp_ntz"
+)
+
 # Booking columns as they appear in every booking-shaped table (raw and feed).
 BOOKING_COLUMNS = [c.split()[0] for c in BOOKING_COLUMNS_DDL.split(", ")]
 PROPERTY_COLUMNS = [c.split()[0] for c in PROPERTY_COLUMNS_DDL.split(", ")]
 
 
 def raw_schema(name: str) -> StructType:
-    return StructType.fromDDL(RAW_TABLE_DDL[name])
+    return StructType.fromDDL(CLOSED_BOOKINGS_DDL if name == "closed_bookings" else RAW_TABLE_DDL[name])

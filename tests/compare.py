@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 RAW_TABLES = ["raw_bookings", "booking_feed", "raw_properties", "property_extracts",
-              "raw_guests", "raw_channels", "channel_fee_rates"]
+              "raw_guests", "raw_channels", "channel_fee_rates", "closed_bookings"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
