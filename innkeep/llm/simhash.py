@@ -256,8 +256,9 @@ def keep_first_of_group(docs: DataFrame, id: str = "doc_id", text: str = "text",
                         shingle: int = 3, distance: int = 3) -> DataFrame:
     """The document with the smallest id of every near-duplicate group.
 
-    Rows without an id are kept. Rows that repeat the kept id stay too.
+    Rows without an id are kept. Rows that share an id stay or go together: they go
+    if one of them is a near copy of a document with a smaller id.
     """
     others = (near_duplicate_groups(docs, id, text, shingle, distance)
-              .filter(F.col(id) != F.col("component_id")).select(F.col(id).alias("_drop")).distinct())
-    return docs.join(others, F.col(id) == F.col("_drop"), "left_anti")
+              .filter(F.col(id) != F.col("component_id")).select(id).distinct())
+    return docs.join(others, id, "left_anti")

@@ -141,15 +141,16 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text",
                        .filter(F.col("words") >= WINDOW), f"{folder}/outlines")
     # A copy of an earlier document goes as a whole; only first copies enter the tree.
     firsts = seen.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")) \
-        .filter("n > 1").drop("n")
-    ranked = seen.join(firsts, "digest", "left").withColumn(
+        .filter("n > 1").drop("n").checkpoint()
+    # Many rows may share one digest or mark; a small other side spares them the shuffle.
+    ranked = seen.join(broadcast_if_small(firsts, F.lit(24)), "digest", "left").withColumn(
         "copy", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
     copies = ranked.filter("copy").select(
         "id", "row", F.array(F.lit(0), F.col("words")).alias("spans"))
     marks = ranked.filter(~F.col("copy")).select("id", "row", F.explode("marks").alias("mark"))
     shared = (marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-              .filter("a < b").select("mark"))
-    wanted = (marks.join(shared, "mark").groupBy("id", "row")
+              .filter("a < b").select("mark").checkpoint())
+    wanted = (marks.join(broadcast_if_small(shared, F.lit(8)), "mark").groupBy("id", "row")
               .agg(F.collect_set("mark").alias("marks")).checkpoint())
     wanted = broadcast_if_small(wanted, 8 * F.size("marks"))
     suffixes = write_table(
@@ -185,8 +186,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text",
     never shorten each other. An existing column named ``removed`` is replaced.
     """
     spans = repeated_spans(docs, id, text, group_rows).select(
-        F.col("id").alias("_id"), F.col("row").alias("_row"), F.col("spans").alias("_spans")).checkpoint()
-    spans = broadcast_if_small(spans, 4 * F.size("_spans"))
+        F.col("id").alias("_repeat_id"), F.col("row").alias("_repeat_row"), F.col("spans").alias("_repeat_spans")).checkpoint()
+    spans = broadcast_if_small(spans, 4 * F.size("_repeat_spans"))
 
     @F.pandas_udf("text string, removed long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -205,8 +206,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text",
             counts.append(len(words) - len(kept))
         return pd.DataFrame({"text": out, "removed": counts})
 
-    key = (F.coalesce(F.col(id), F.lit(LAST)).cast("long") == F.col("_id")) & (
-        F.xxhash64(text) == F.col("_row"))
-    return (docs.join(spans, key, "left").withColumn("_cut", cut(F.col(text), F.col("_spans")))
-            .withColumn(text, F.col("_cut.text")).withColumn(removed, F.col("_cut.removed"))
-            .drop("_id", "_row", "_spans", "_cut"))
+    key = (F.coalesce(F.col(id), F.lit(LAST)).cast("long") == F.col("_repeat_id")) & (
+        F.xxhash64(text) == F.col("_repeat_row"))
+    return (docs.join(spans, key, "left").withColumn("_repeat_cut", cut(F.col(text), F.col("_repeat_spans")))
+            .withColumn(text, F.col("_repeat_cut.text")).withColumn(removed, F.col("_repeat_cut.removed"))
+            .drop("_repeat_id", "_repeat_row", "_repeat_spans", "_repeat_cut"))

@@ -4,6 +4,9 @@ Vectors are dealt into shards. Inside a shard, similar vectors stand together in
 blocks, each with the largest and smallest value of every component. These give
 an upper bound of any score in the block. A query visits the blocks in the order
 of their bounds and stops when the next bound is below its k-th best score.
+
+How much that saves depends on the data. Vectors in clusters skip most blocks. With
+random directions every block's bound lies above the best scores, and all are visited.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ one score.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -146,13 +147,13 @@ class ToxicityModel:
         if not matches:
             return out
         hits = [i for i, w in enumerate(words) if w in matches]
-        for place, i in enumerate(hits):
+        for i in hits:
             weight, errors = matches[words[i]]
             around = words[max(0, i - WINDOW):i + WINDOW + 1]
             before = words[max(0, i - WINDOW):i]
             marks = sum(w in QUOTES for w in before)
             quoted = marks % 2 == 1 or (not REPORTING.isdisjoint(around) and marks > 0)
-            near = sum(abs(j - i) <= WINDOW for j in hits[max(0, place - 3):place + 4]) - 1
+            near = bisect_right(hits, i + WINDOW) - bisect_left(hits, i - WINDOW) - 1
             score = weight * (0.8 if errors else 1.0) * (0.2 if quoted else 1.0) * (1 + 0.25 * near)
             out += (0.0, score, not errors and not quoted, bool(errors), 0.0, quoted)
             out[0] = max(out[0], score)
@@ -180,8 +181,7 @@ class ToxicityModel:
                 break
 
 
-def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
-                  most_entries: int = 2_000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3) -> dict[str, float]:
     """Words and stems (``stem*``) typical of texts with label 1, with their weights.
 
     An entry is counted once per word that precedes it, so copies of one text do
@@ -190,6 +190,7 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
     do so by more than chance allows for.
     Words that may match with an error stay beside their stem, which matches
     exactly only; shorter ones that a chosen stem covers are left out.
+    All entries come to the driver, so the labelled texts should be a bounded sample.
     """
     rows = labelled.filter(F.col(label).isin(0, 1)).select(
         (F.col(label) == 1).alias("toxic"),
@@ -214,7 +215,7 @@ def learn_lexicon(labelled: DataFrame, text: str, label: str, least: int = 3,
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
     chosen = (counts.withColumn("ratio", ratio).filter("ratio >= 10")
               .filter(surprise >= LEAST_SURPRISE)
-              .orderBy(F.col("bad").desc(), "entry").limit(most_entries).toPandas())
+              .orderBy(F.col("bad").desc(), "entry").toPandas())
     found = dict(zip(chosen["entry"], np.log(chosen["ratio"].astype(float))))
     bads = dict(zip(chosen["entry"], chosen["bad"]))
     words = [entry for entry in found if not entry.endswith("*")]
