@@ -13,10 +13,11 @@ import json
 from bisect import bisect_right, insort
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from innkeep.sources.publish import path_exists
+
 SLOTS = 4096
 
 # Slots move when the fullest and the emptiest shard differ by more than this share of the average.
@@ -118,10 +119,9 @@ def store_map(spark: SparkSession, folder: str, plan: Sequence[int]) -> int:
 
 def newest_version(spark: SparkSession, folder: str) -> int | None:
     """The newest stored version of the map below ``folder``, or ``None``."""
-    try:
-        return spark.read.parquet(f"{folder}/slot-map").agg(F.max("version")).first()[0]
-    except AnalysisException:
+    if not path_exists(spark, f"{folder}/slot-map"):
         return None
+    return spark.read.parquet(f"{folder}/slot-map").agg(F.max("version")).first()[0]
 
 
 def read_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
