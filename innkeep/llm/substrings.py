@@ -112,6 +112,8 @@ def repeated_windows(suffixes: DataFrame, group_rows: int = GROUP_ROWS) -> DataF
         frequent = (rest.groupBy(*prefix).agg(F.count(F.lit(1)).alias("n"))
                     .filter(F.col("n") > group_rows).select(*prefix).checkpoint())
         none_frequent = frequent.isEmpty()
+        # There are few of them, but each stands for many rows, which stay where they are.
+        frequent = broadcast_if_small(frequent, F.lit(16))
         grouped = rest if none_frequent else rest.join(frequent, prefix, "left_anti")
         here = (grouped.repartition(*prefix).sortWithinPartitions(*PATH, "id")
                 .mapInPandas(_walk_subtrees, "id long, row long, start int"))
@@ -121,8 +123,8 @@ def repeated_windows(suffixes: DataFrame, group_rows: int = GROUP_ROWS) -> DataF
         rest = rest.join(frequent, prefix, "left_semi")
     # The prefix is as long as it gets: each of these groups is mostly one node,
     # whose first document is found by partial aggregation.
-    firsts = rest.groupBy(*PATH).agg(F.min("id").alias("first"))
-    return found.unionByName(rest.join(firsts, PATH).filter("id > first")
+    firsts = rest.groupBy(*PATH).agg(F.min("id").alias("first")).checkpoint()
+    return found.unionByName(rest.join(broadcast_if_small(firsts, F.lit(32)), PATH).filter("id > first")
                              .select("id", "row", "start"))
 
 
