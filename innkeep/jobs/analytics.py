@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from innkeep.functions.dates import month_label
 from innkeep.jobs.context import Warehouse
 from innkeep.operators.history import current_versions
+from innkeep.operators.ranking import equal_bands
 from innkeep.operators.sampling import keep_with_probability
 from innkeep.plans import forecasting as fc
 from innkeep.plans import models as m
 from innkeep.plans.models import OCCUPYING_STATUSES
+from innkeep.session import new_run_dir
 
 
 def _lead_days() -> F.Column:
@@ -92,6 +94,25 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return fc.train_and_score(fc.cancellation_features(wh.current_bookings, versions))
 
 
+def cancellation_risk_backtest(spark: SparkSession, source_dir: str,
+                               as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """How well the risk predicted on ``as_of`` sorts and matches the bookings made afterwards.
+
+    The model learns from stays before ``as_of`` only. Later bookings fall into ten
+    bands, the riskiest first.
+    """
+    rows = fc.closed_booking_features(Warehouse(spark, source_dir).raw("closed_bookings"))
+    day = F.lit(as_of)
+    scored = fc.cancellation_probability(
+        rows.filter(F.col("check_in") < day),
+        rows.filter((F.col("check_in") >= day) & (F.col("created_at") >= day)))
+    bands = equal_bands(scored.select("closed_id", "probability", "cancelled"), "probability", "closed_id",
+                        10, new_run_dir(spark, "risk-bands"), "risk_band")
+    return bands.groupBy("risk_band").agg(
+        F.count(F.lit(1)).alias("bookings"), (100 * F.avg("probability")).alias("predicted_pct"),
+        (100 * F.avg("cancelled")).alias("actual_pct"))
+
+
 def _daily_city_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     return fc.daily_city_occupancy(wh.fct_occupancy_daily, wh.dim_property, wh.dim_date)

@@ -489,3 +489,52 @@ FROM (SELECT DISTINCT channel_code, ahead FROM used WHERE ahead IS NOT NULL) c
 JOIN used u ON u.channel_code IS NOT DISTINCT FROM c.channel_code
 GROUP BY c.channel_code, c.ahead
 """
+
+GUEST_COHORT_RETENTION = f"""
+WITH booked AS (
+  SELECT guest_id, date_diff('month', DATE '2000-01-01', CAST(created_at AS DATE)) AS m FROM ({_CURRENT})
+  WHERE booking_status IN ('confirmed', 'completed') AND guest_id IS NOT NULL AND created_at IS NOT NULL
+), won AS (SELECT guest_id, min(m) AS first FROM booked GROUP BY guest_id),
+sizes AS (SELECT first, count(*) AS n FROM won GROUP BY first)
+SELECT strftime(DATE '2000-01-01' + to_months(CAST(s.first AS INTEGER)), '%Y-%m') AS cohort_month,
+       CAST(b.m - s.first AS INTEGER) AS months_since, s.n AS cohort_guests,
+       count(DISTINCT b.guest_id) AS guests, 100.0 * count(DISTINCT b.guest_id) / s.n AS retention_pct
+FROM booked b JOIN won w USING (guest_id) JOIN sizes s ON s.first = w.first
+GROUP BY s.first, b.m, s.n
+"""
+
+GUEST_DATA_RETENTION = f"""
+WITH kept AS (
+  SELECT guest_id FROM ({_CURRENT}) WHERE coalesce(check_out_date >= DATE '2026-01-01', true)
+  UNION SELECT guest_id FROM raw_guests WHERE coalesce(created_at >= DATE '2026-01-01', true)
+)
+SELECT g.guest_key, g.guest_id, CASE WHEN k.guest_id IS NOT NULL THEN g.full_name END AS full_name,
+       CASE WHEN k.guest_id IS NOT NULL THEN g.email END AS email, g.country, k.guest_id IS NULL AS erased
+FROM ({DIM_GUEST}) g LEFT JOIN kept k ON k.guest_id = g.guest_id
+"""
+
+# A listing's rate before and after a run is that of two extracts in a row.
+RATE_CHANGE_EFFECT = f"""
+WITH runs AS (
+  SELECT extract_ts AS t, lag(extract_ts) OVER (ORDER BY extract_ts) AS previous
+  FROM (SELECT DISTINCT extract_ts FROM property_extracts)
+), listed AS (SELECT DISTINCT extract_ts, property_id, nightly_rate FROM property_extracts
+              WHERE nightly_rate IS NOT NULL),
+pairs AS (
+  SELECT r.t, a.property_id, CASE sign(b.nightly_rate - a.nightly_rate)
+           WHEN 1 THEN 'raised' WHEN -1 THEN 'lowered' ELSE 'unchanged' END AS direction
+  FROM runs r JOIN listed a ON a.extract_ts = r.previous
+  JOIN listed b ON b.extract_ts = r.t AND b.property_id = a.property_id
+  WHERE CAST(r.t AS DATE) + 28 <= DATE '2026-07-01'
+), counted AS (
+  SELECT p.t, p.direction, p.property_id,
+         count(*) FILTER (o.occupied_date < CAST(p.t AS DATE)) AS before,
+         count(*) FILTER (o.occupied_date >= CAST(p.t AS DATE)) AS after
+  FROM pairs p LEFT JOIN ({_OCCUPIED}) o ON o.property_id = p.property_id
+    AND o.occupied_date >= CAST(p.t AS DATE) - 28 AND o.occupied_date < CAST(p.t AS DATE) + 28
+  GROUP BY ALL
+)
+SELECT t AS changed_at, direction, count(*) AS listings, 100.0 * sum(before) / (28 * count(*)) AS before_pct,
+       100.0 * sum(after) / (28 * count(*)) AS after_pct
+FROM counted GROUP BY t, direction
+"""

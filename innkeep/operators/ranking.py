@@ -1,4 +1,4 @@
-"""Top-k per group that stays parallel when one group is huge."""
+"""Ranking that stays parallel: top-k per huge group, and equal bands over a whole table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from innkeep.sources.tables import write_table
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", spread_by: str | None = None,
@@ -29,3 +31,30 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
             .filter(F.col(rank_col) <= k))
+
+
+def equal_bands(df: DataFrame, by: str, key: str, bands: int, folder: str,
+                band_col: str = "band") -> DataFrame:
+    """Number ``df`` 1..``bands`` from the largest ``by`` down, in bands of equal size.
+
+    Sizes differ by at most one, larger bands first. A window over the whole table
+    would sort it in one task. Here ranges of ``by`` are sorted side by side, and
+    each starts where the sizes of the ranges before it end. ``key`` spreads equal
+    values. The ranges are written to ``folder``, as a second reading might cut them
+    elsewhere.
+    """
+    ranges = write_table(df.repartitionByRange(F.desc(by), F.col(key))
+                         .withColumn("_range", F.spark_partition_id()), folder)
+    # One row per range.
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    starts = sizes.select("_range", before.alias("_start"), F.sum("_size").over(Window.partitionBy()).alias("_all"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(F.desc(by), key)) - 1
+    small = F.floor(F.col("_all") / bands)
+    larger = F.col("_all") % bands
+    in_larger = larger * (small + 1)
+    band = F.when(F.col("_place") < in_larger, F.floor(F.col("_place") / (small + 1))).otherwise(
+        larger + F.floor((F.col("_place") - in_larger) / F.greatest(small, F.lit(1))))
+    return (ranges.withColumn("_place", place).join(starts, "_range")
+            .withColumn("_place", F.col("_place") + F.col("_start"))
+            .withColumn(band_col, (band + 1).cast("int")).select(*df.columns, band_col))

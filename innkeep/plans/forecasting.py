@@ -76,6 +76,39 @@ def train_and_score(features: DataFrame) -> DataFrame:
         (F.col("prediction") == 1).alias("predicted_cancelled"))
 
 
+def closed_booking_features(closed: DataFrame) -> DataFrame:
+    """What was known of each archived booking when it was made, with its outcome ``cancelled``."""
+    text = lambda c: F.coalesce(F.lower(F.trim(c)), F.lit("unknown"))
+    lead = F.greatest(F.datediff("check_in", F.to_date("created_at")), F.lit(0))
+    return closed.filter("status IS NOT NULL AND check_in IS NOT NULL AND created_at IS NOT NULL").select(
+        "closed_id", "check_in", "created_at", (F.lower("status") == "cancelled").cast("double").alias("cancelled"),
+        text("channel").alias("channel"), text("rate_plan").alias("rate_plan"),
+        F.log1p(lead).alias("lead"), F.pow(F.log1p(lead), 2).alias("lead_squared"),
+        F.log1p(F.greatest(F.coalesce(F.col("gross_amount"), F.lit(0)), F.lit(0)).cast("double")).alias("gross"))
+
+
+def cancellation_probability(known: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add to ``asked`` the ``probability`` of being cancelled, learned from ``known``.
+
+    Both come from ``closed_booking_features``. The logistic regression is barely
+    regularised and unweighted, so its probabilities match the shares it has seen.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=["channel", "rate_plan"], outputCols=["channel_ix", "plan_ix"],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=["channel_ix", "plan_ix"], outputCols=["channel_vec", "plan_vec"]),
+        VectorAssembler(inputCols=["lead", "lead_squared", "gross", "channel_vec", "plan_vec"],
+                        outputCol="features"),
+        LogisticRegression(labelCol="cancelled", maxIter=50, regParam=0.0005),
+    ]).fit(known)
+    return model.transform(asked).select(*asked.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def daily_city_occupancy(occupancy: DataFrame, dim_property: DataFrame,
                          dim_date: DataFrame) -> DataFrame:
     """Share of listings occupied per city and night."""
