@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = 256
@@ -25,6 +25,9 @@ HIDDEN = 16
 # Chunks that are computed at a time; bounds the memory of long texts.
 MOST_CHUNKS = 2_048
 
+# In training, longer texts are first reduced to the chunks that decide their score.
+LONG_CHUNKS = 128
+
 
 def byte_features() -> np.ndarray:
     """What the filters see of each byte: its kind, and six fixed random numbers that tell bytes apart."""
@@ -85,6 +88,16 @@ class ByteNetwork:
             best = np.maximum(best, hidden.max(axis=0))
         return best
 
+    def deciding(self, chunks: np.ndarray) -> np.ndarray:
+        """The chunks that hold the largest value of some hidden unit; no others affect the score."""
+        best, place = np.full(HIDDEN, -1, "f4"), np.zeros(HIDDEN, np.int64)
+        for i in range(0, len(chunks), MOST_CHUNKS):
+            _, hidden = self._hidden(self._responses(chunks[i:i + MOST_CHUNKS])[1])
+            higher = hidden.max(axis=0) > best
+            place[higher] = i + hidden.argmax(axis=0)[higher]
+            best = np.maximum(best, hidden.max(axis=0))
+        return chunks[np.unique(place)]
+
     def score(self, texts: pd.Series) -> np.ndarray:
         """Probability of label 1 for each whole text."""
         best = np.zeros((len(texts), HIDDEN), "f4")
@@ -131,9 +144,9 @@ class ByteNetwork:
             order = draw.permutation(len(cut))
             for i in range(0, len(order), batch):
                 chosen = order[i:i + batch]
-                owner = np.repeat(np.arange(len(chosen)), [len(cut[j]) for j in chosen])
-                slopes = self._gradients(np.concatenate([cut[j] for j in chosen]), owner,
-                                         labels[chosen].astype("f4"))
+                parts = [self.deciding(cut[j]) if len(cut[j]) > LONG_CHUNKS else cut[j] for j in chosen]
+                owner = np.repeat(np.arange(len(chosen)), list(map(len, parts)))
+                slopes = self._gradients(np.concatenate(parts), owner, labels[chosen].astype("f4"))
                 turn += 1
                 pace = rate * (1 - turn / (turns + 1))
                 for w, g, m, v in zip(self.weights(), slopes, mean, square):
@@ -160,22 +173,32 @@ def _together(texts: pd.Series) -> Iterator[tuple[list[int], np.ndarray | None,
         yield rows, np.concatenate(held), np.repeat(np.arange(len(held)), list(map(len, held)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", id: str = "doc_id",
-          most_rows: int = 3_000, most_bytes: int = 20_000) -> ByteNetwork:
-    """Fit the network to at most ``most_rows`` labelled texts of at most ``most_bytes`` bytes.
+def training_sample(labelled: DataFrame, text: str = "text", label: str = "quality", id: str = "doc_id",
+                    most_rows: int = 3_000, most_bytes: int = 256_000_000) -> DataFrame:
+    """``text, label`` of at most ``most_rows`` labelled texts, of ``most_bytes`` bytes together.
 
     Rows with other labels than 0 and 1 are ignored. The rows are those whose
-    ids have the smallest hashes.
+    ids have the smallest hashes, whatever their length, and they are whole.
     """
-    usable = labelled.filter(F.col(label).isin(0, 1)
-                             & (F.coalesce(F.octet_length(text), F.lit(0)) <= most_bytes))
-    drawn = (usable.select(text, label).orderBy(F.xxhash64(F.col(id), F.lit(4))).limit(most_rows)
-             .toPandas())
+    order = F.xxhash64(F.col(id), F.lit(4))
+    drawn = (labelled.filter(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"),
+                                                             order.alias("_order"))
+             .orderBy("_order").limit(most_rows))
+    # A window over the few drawn rows only.
+    so_far = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(
+        Window.orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
+    return drawn.withColumn("_bytes", so_far).filter(F.col("_bytes") <= most_bytes).select("text", "label")
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "quality", id: str = "doc_id",
+          most_rows: int = 3_000, most_bytes: int = 256_000_000) -> ByteNetwork:
+    """Fit the network to a bounded sample of labelled texts (see ``training_sample``)."""
+    drawn = training_sample(labelled, text, label, id, most_rows, most_bytes).toPandas()
     network = ByteNetwork()
     if len(drawn):
         # A small sample gets more passes, so that the number of steps stays useful.
         epochs = int(np.clip(36_000 // len(drawn), 12, 60))
-        network.fit(drawn[text], drawn[label].to_numpy(), epochs)
+        network.fit(drawn["text"], drawn["label"].to_numpy(), epochs)
     return network
 
 

@@ -163,6 +163,29 @@ def test_quality_of_held_out_texts():
     assert np.mean((scores[:100] >= 0.5) == labels[400:]) > 0.95 and np.all((scores >= 0) & (scores <= 1))
 
 
+def test_long_texts_are_learned_from_by_their_deciding_chunks():
+    draw = np.random.default_rng(5)
+    text = "".join(map(chr, draw.integers(32, 127, 700_000)))
+    network = quality.ByteNetwork()
+    chunks = quality.chunks_of(text)
+    few = network.deciding(chunks)
+    assert len(chunks) > quality.MOST_CHUNKS and len(few) <= quality.HIDDEN
+    owner, label = (lambda c: np.zeros(len(c), int)), np.ones(1, "f4")
+    for whole, part in zip(network._gradients(chunks, owner(chunks), label), network._gradients(few, owner(few), label)):
+        assert np.allclose(whole, part, atol=1e-4)
+
+
+def test_training_sample_is_bounded_but_keeps_long_texts(spark):
+    rows = [(i, "x" * (50_000 if i % 2 else 10), [0, 1, None, 7][i % 4]) for i in range(400)] + [(None, None, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    lengths = [len(r["text"] or "") for r in quality.training_sample(df).collect()]
+    assert len(lengths) == 201 and lengths.count(50_000) == 100
+    assert quality.training_sample(df, most_rows=9).count() == 9
+    some = quality.training_sample(df, most_bytes=1_000_000).collect()
+    assert 0 < sum(len(r["text"] or "") for r in some) <= 1_000_000
+    assert quality.training_sample(df.limit(0)).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(3, "http://a/\r\nX: y", "<p>é</p>"), (1, "http://b", "<p>é</p>"), (2, None, None), (4, "http://c", ""),
              (5, "http://d", "z" * 100_000), (None, "http://e", "<p>é</p>")]
