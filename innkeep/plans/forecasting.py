@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions.dates import day_of_week_sunday0
+from innkeep.session import new_run_dir
 
 _SPLIT_BUCKETS = 1000
 
@@ -53,6 +54,19 @@ FEATURES = ["lead_days", "nights", "gross", "month", "weekday", "rate", "bedroom
             "guest_bookings"]
 
 
+def _fitted(pipeline, rows: DataFrame):
+    """The pipeline fitted to ``rows``, stored and loaded again.
+
+    A model fresh from training refers to its session, which cannot be sent to
+    tasks once any table was observed in it.
+    """
+    from pyspark.ml import PipelineModel
+
+    folder = new_run_dir(rows.sparkSession, "model")
+    pipeline.fit(rows).save(folder)
+    return PipelineModel.load(folder)
+
+
 def train_and_score(features: DataFrame) -> DataFrame:
     """Fit a logistic regression on the training rows and score the held-out ones."""
     from pyspark.ml import Pipeline
@@ -68,7 +82,7 @@ def train_and_score(features: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["scaled", "channel_vec"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(features.filter(~F.col("held_out")))
+    model = _fitted(pipeline, features.filter(~F.col("held_out")))
     scored = model.transform(features.filter(F.col("held_out")))
     return scored.select(
         "booking_id", "channel", (F.col("label") == 1).alias("cancelled"),
@@ -98,14 +112,14 @@ def cancellation_probability(known: DataFrame, asked: DataFrame) -> DataFrame:
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    model = Pipeline(stages=[
+    model = _fitted(Pipeline(stages=[
         StringIndexer(inputCols=["channel", "rate_plan"], outputCols=["channel_ix", "plan_ix"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["channel_ix", "plan_ix"], outputCols=["channel_vec", "plan_vec"]),
         VectorAssembler(inputCols=["lead", "lead_squared", "gross", "channel_vec", "plan_vec"],
                         outputCol="features"),
         LogisticRegression(labelCol="cancelled", maxIter=50, regParam=0.0005),
-    ]).fit(known)
+    ]), known)
     return model.transform(asked).select(*asked.columns, vector_to_array("probability")[1].alias("probability"))
 
 

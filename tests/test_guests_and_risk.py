@@ -5,9 +5,11 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import rentals
 from innkeep.jobs import analytics, guests
+from innkeep.operators.contracts import observed
 from innkeep.operators.ranking import equal_bands
 from innkeep.plans import forecasting as fc
 from innkeep.session import work_root
@@ -58,6 +60,8 @@ def test_risk_sorts_later_bookings_and_matches_their_share(spark, data_dir):
 
 
 def test_outcomes_of_scored_bookings_do_not_change_their_risk(spark, small):
+    # Observed tables in the same session must not keep models from being sent to tasks.
+    observed(spark.range(3), {"odd": F.col("id") % 2 == 1})[0].collect()
     rows = fc.closed_booking_features(spark.read.parquet(f"{small}/closed_bookings.parquet"))
     known, asked = rows.filter("check_in < '2024-04-01'"), rows.filter("created_at >= '2024-04-01'")
     score = lambda df: {r[0]: r[1] for r in fc.cancellation_probability(known, df)
