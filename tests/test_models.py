@@ -109,6 +109,19 @@ def test_occupancy_case(spark):
     assert sorted(x["occupancy_pct"] for x in monthly.collect()) == [0.0, 16.7, 66.7]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_of_the_grid_are_made_after_the_join(spark):
+    day = dt.date(2026, 3, 1)
+    occupied = spark.createDataFrame([("p1", day, "b1"), ("p9", day + dt.timedelta(2), "b2")],
+                                     "property_id string, occupied_date date, booking_id string")
+    sold = m.fct_occupancy_daily(_dim_property(spark, ["p1", "p2"]), occupied).filter("is_occupied")
+    assert _plan(sold).index("Generate explode") < _plan(sold).index("Join")
+    assert [(r["date_key"], r["booking_id"]) for r in sold.collect()] == [(20260301, "b1")]
+
+
 def test_stay_clipped_to_window(spark):
     rows = [_booking("b1", "airbnb", D("1"), cin=dt.date(2026, 12, 30), cout=dt.date(2027, 1, 3))]
     nights = m.occupying_nights(st.current_bookings(_raw_bookings(spark, rows))).collect()
