@@ -122,6 +122,12 @@ def test_days_of_the_grid_are_made_after_the_join(spark):
     assert [(r["date_key"], r["booking_id"]) for r in sold.collect()] == [(20260301, "b1")]
 
 
+def test_latest_rows_are_sorted_once(spark):
+    staged = st.stg_bookings(_raw_bookings(spark, [_booking("b1", "airbnb", D("1.00"))]))
+    after_shuffle = _plan(latest_per_key(staged, ["booking_id"], ["updated_at"])).split("Exchange")[0]
+    assert after_shuffle.count("Sort [") == 1
+
+
 def test_stay_clipped_to_window(spark):
     rows = [_booking("b1", "airbnb", D("1"), cin=dt.date(2026, 12, 30), cout=dt.date(2027, 1, 3))]
     nights = m.occupying_nights(st.current_bookings(_raw_bookings(spark, rows))).collect()
