@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.dates import hours_between, ntz
 from innkeep.jobs.context import Warehouse
+from innkeep.operators.dedupe import latest_per_key
 from innkeep.operators.incremental import (
     DEFAULT_LOOKBACK, changed_since, delete_insert, high_water_mark, latest_delivery,
     lookback_cutoff, merge_by_key,
@@ -28,19 +29,35 @@ from innkeep.sources.tables import write_table
 
 # The first load of the incremental fact takes raw rows updated before this.
 FIRST_LOAD_BEFORE = dt.datetime(2026, 6, 1)
+# No batch has a greater number.
+ALL_BATCHES = 2 ** 31 - 1
 
 
 def booking_rows(wh: Warehouse, upto_batch: int | None) -> DataFrame:
-    """Raw bookings plus feed rows of batches up to ``upto_batch`` (feed columns dropped)."""
+    """Raw bookings plus feed rows of batches up to ``upto_batch``, which keep their ``feed_offset``."""
     if upto_batch is None:
         return wh.raw("raw_bookings")
     feed = wh.raw("booking_feed").filter(F.col("batch_id") <= upto_batch)
-    return wh.raw("raw_bookings").unionByName(feed.select(*BOOKING_COLUMNS))
+    return wh.raw("raw_bookings").unionByName(feed.select("feed_offset", *BOOKING_COLUMNS),
+                                              allowMissingColumns=True)
+
+
+def latest_states(rows: DataFrame) -> DataFrame:
+    """The latest staged state of each booking in raw ``rows``, with or without ``feed_offset``.
+
+    Where two states have the same ``updated_at``, or none, one from the feed beats
+    an extracted one, and the greatest offset wins.
+    """
+    if "feed_offset" not in rows.columns:
+        return st.latest_bookings(st.stg_bookings(rows))
+    staged = st.stg_bookings(rows, keep=("feed_offset",))
+    return latest_per_key(staged, ["booking_id"], ["updated_at", "feed_offset"],
+                          what="booking rows").drop("feed_offset")
 
 
 def fact_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Booking-fact rows for raw booking rows: latest per booking, enriched, keyed."""
-    current = st.latest_bookings(st.stg_bookings(rows))
+    current = latest_states(rows)
     return wh.fct_bookings_from(m.bookings_enriched(current, wh.fees))
 
 
@@ -162,8 +179,7 @@ def incremental_vs_rebuild_diff(spark: SparkSession, source_dir: str) -> DataFra
     """Bookings where the incrementally loaded fact differs from a full rebuild."""
     wh = Warehouse(spark, source_dir)
     incremental = replay_feed(wh, new_run_dir(spark, "feed-replay"))
-    delivered = wh.raw("booking_feed").select(*BOOKING_COLUMNS)
-    rebuild = fact_rows(wh, wh.raw("raw_bookings").unionByName(delivered))
+    rebuild = fact_rows(wh, booking_rows(wh, ALL_BATCHES))
     cols = ["booking_status", "gross_amount", "net_revenue", "property_key"]
     a = incremental.select("booking_id", F.struct(*cols).alias("a"))
     b = rebuild.select("booking_id", F.struct(*cols).alias("b"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+import rentals
 from innkeep.jobs import loads
 from innkeep.jobs.context import Warehouse
 from innkeep.operators.incremental import (
@@ -66,3 +67,17 @@ def test_closed_form_cutoffs_match_replay(spark, small):
     batches = spark.read.parquet(f"{run}/fct_bookings").select("batch").distinct().count()
     assert batches == 1 + wh.raw("booking_feed").select("batch_id").distinct().count()
     assert fact.filter(F.col("booking_id").isNull()).count() == 0
+
+
+def test_feed_beats_the_extract_where_neither_has_a_time(spark, tmp_path):
+    # Made-up bookings without an update time.
+    raw = (*rentals.booking("b1", "p1", "direct", "confirmed", "2025-03-07", 3, "300.00", "2025-01-10")[:-1], None)
+    fed = (*rentals.booking("b1", "p1", "direct", "cancelled", "2025-03-07", 3, "300.00", "2025-01-10")[:-1], None)
+    again = (*rentals.booking("b1", "p1", "direct", "completed", "2025-03-07", 3, "300.00", "2025-01-10")[:-1], None)
+    at = dt.datetime(2026, 7, 1, 9)
+    source = rentals.write_source(spark, tmp_path, raw_bookings=[raw],
+                                  booking_feed=[(1, 1, at, *fed), (2, 2, at, *again)])
+    wh = Warehouse(spark, source)
+    for batch, status in ((1, "cancelled"), (2, "completed")):
+        fact = loads.fact_rows(wh, loads.booking_rows(wh, batch)).collect()
+        assert [r["booking_status"] for r in fact] == [status]
