@@ -19,7 +19,7 @@ from innkeep.jobs.context import Warehouse
 from innkeep.operators.dedupe import latest_per_key
 from innkeep.operators.incremental import (
     DEFAULT_LOOKBACK, changed_since, delete_insert, high_water_mark, latest_delivery,
-    lookback_cutoff, merge_by_key,
+    lookback_cutoff, merge_by_key, one_row_per_key,
 )
 from innkeep.plans import models as m
 from innkeep.plans import staging as st
@@ -117,26 +117,40 @@ def booking_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     return delete_insert(wh.current_bookings, _feed_delta(wh, 1), "booking_id")
 
 
+def fact_after(spark: SparkSession, run: str, batch: int) -> DataFrame:
+    """The booking fact as ``replay_feed`` left it in ``run`` after ``batch`` (0: before the first)."""
+    stored = spark.read.parquet(f"{run}/fct_bookings").filter(F.col("batch") <= batch)
+    newest = (stored.filter("batch > 0").groupBy("booking_id").agg(F.max("batch").alias("_newest")))
+    return (stored.join(newest, "booking_id", "left")
+            .filter(F.col("batch") == F.coalesce("_newest", F.lit(0))).select(*m.FACT_COLUMNS))
+
+
 def replay_feed(wh: Warehouse, run: str) -> DataFrame:
     """Apply every feed batch in order as an incremental load; persist each step.
 
-    Writes the fact after each batch under ``run/fct_bookings/batch=<b>`` and
-    the cutoff used by each batch under ``run/cutoffs``. Returns the fact
-    after the last batch.
+    A batch writes the fact rows that it replaces or inserts under
+    ``run/fct_bookings/batch=<b>``, beside the first load in ``batch=0``, so the
+    fact is stored once however many batches follow. ``fact_after`` reads it as
+    any batch left it. The cutoff used by each batch goes to ``run/cutoffs``.
+    Returns the fact after the last batch.
     """
     spark = wh.spark
     wh.store_dimensions(f"{run}/dims")
     fact = write_table(fact_rows(wh, booking_rows(wh, None)), f"{run}/fct_bookings/batch=0")
     batches = [r[0] for r in wh.raw("booking_feed").select("batch_id").distinct()
                .orderBy("batch_id").collect()]
-    cutoffs = []
+    cutoffs, newest = [], high_water_mark(fact)
     for b in batches:
-        merged, cutoff = incremental_load(wh, fact, booking_rows(wh, b))
-        fact = write_table(merged, f"{run}/fct_bookings/batch={b}")
+        cutoff = lookback_cutoff(newest)
+        changed = write_table(
+            one_row_per_key(fact_rows(wh, changed_since(booking_rows(wh, b), cutoff)), "booking_id"),
+            f"{run}/fct_bookings/batch={b}")
+        # A row is only ever replaced by one as new or newer.
+        newest = max(filter(None, (newest, high_water_mark(changed))), default=None)
         cutoffs.append((int(b), cutoff))
     write_table(spark.createDataFrame(cutoffs, "batch_id int, cutoff timestamp_ntz").coalesce(1),
                 f"{run}/cutoffs")
-    return fact
+    return fact_after(spark, run, max(batches, default=0))
 
 
 def booking_feed_batch_replay(spark: SparkSession, source_dir: str) -> DataFrame:

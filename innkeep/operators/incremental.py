@@ -41,6 +41,13 @@ def _require_key(delta: DataFrame, key: str) -> DataFrame:
     return delta.filter(F.coalesce(bad.cast("boolean"), F.lit(True)))
 
 
+def one_row_per_key(delta: DataFrame, key: str) -> DataFrame:
+    """The rows of ``delta``; the job fails on a NULL ``key`` or on two rows that share one."""
+    counted = _require_key(delta, key).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    dup = F.when(F.col("_n") > 1, F.raise_error(F.lit(f"two delta rows share one {key}")))
+    return counted.filter(F.coalesce(dup.cast("boolean"), F.lit(True))).drop("_n")
+
+
 def merge_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """MERGE: delta rows update matching target rows or are inserted; nothing is deleted.
 
@@ -51,10 +58,7 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     where it is. A delta that is expensive to compute should be stored first.
     """
     cols = target.columns
-    delta = _require_key(delta.select(*cols), key)
-    counted = delta.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    dup = F.when(F.col("_n") > 1, F.raise_error(F.lit(f"two delta rows share one {key}")))
-    delta = counted.filter(F.coalesce(dup.cast("boolean"), F.lit(True))).drop("_n")
+    delta = one_row_per_key(delta.select(*cols), key)
     return target.join(delta.select(key), key, "left_anti").select(*cols).unionByName(delta)
 
 

@@ -69,6 +69,22 @@ def test_closed_form_cutoffs_match_replay(spark, small):
     assert fact.filter(F.col("booking_id").isNull()).count() == 0
 
 
+def test_replay_stores_only_what_a_batch_changed(spark, rentals_dir):
+    from innkeep.session import new_run_dir
+
+    wh = Warehouse(spark, rentals_dir)
+    run = new_run_dir(spark, "test-replay")
+    last = loads.replay_feed(wh, run)
+    stored = spark.read.parquet(f"{run}/fct_bookings")
+    assert {r["booking_id"] for r in stored.filter("batch = 1").collect()} == {"b4", "b5"}
+    fact = loads.fact_rows(wh, loads.booking_rows(wh, None))
+    for batch in (0, 1, 2):
+        if batch:
+            fact, _ = loads.incremental_load(wh, fact, loads.booking_rows(wh, batch))
+        assert sorted(map(str, fact.collect())) == sorted(map(str, loads.fact_after(spark, run, batch).collect()))
+    assert sorted(map(str, last.collect())) == sorted(map(str, fact.collect()))
+
+
 def test_feed_beats_the_extract_where_neither_has_a_time(spark, tmp_path):
     # Made-up bookings without an update time.
     raw = (*rentals.booking("b1", "p1", "direct", "confirmed", "2025-03-07", 3, "300.00", "2025-01-10")[:-1], None)
