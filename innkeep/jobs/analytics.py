@@ -16,6 +16,7 @@ from innkeep.plans import forecasting as fc
 from innkeep.plans import models as m
 from innkeep.plans.models import OCCUPYING_STATUSES
 from innkeep.session import new_run_dir
+from innkeep.sources.tables import write_table
 
 
 def _lead_days() -> F.Column:
@@ -91,7 +92,10 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = (m.booking_property_versions(wh.current_bookings, wh.dim_property,
                                             ("nightly_rate", "bedrooms"))
                 .select("booking_id", "nightly_rate", "bedrooms"))
-    return fc.train_and_score(fc.cancellation_features(wh.current_bookings, versions))
+    # Every step of the training reads the features, so they are stored first.
+    features = write_table(fc.cancellation_features(wh.current_bookings, versions),
+                           new_run_dir(spark, "risk-features"))
+    return fc.train_and_score(features)
 
 
 def cancellation_risk_backtest(spark: SparkSession, source_dir: str,

@@ -83,6 +83,13 @@ def test_cancellation_model_scores_held_out_bookings(spark, data_dir):
     assert scored.filter((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
 
 
+def test_cancellation_model_learns_from_stored_features(spark, rentals_dir, monkeypatch):
+    monkeypatch.setattr(analytics.fc, "train_and_score", lambda features: features)
+    features = analytics.cancellation_risk_model(spark, rentals_dir)
+    assert features.count() == 4
+    assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def fc_holdout():
     from innkeep.plans import forecasting as fc
 
