@@ -95,3 +95,8 @@ def test_suite_reports_planted_faults_only(spark, tmp_path):
         "not_null:stg_bookings.channel_code": 1, "accepted_values:stg_bookings.booking_status": 1,
         "assert_checkout_after_checkin": 1, "fct_bookings:status_accepted": 1,
         "fct_bookings:net_revenue_non_negative": 1}
+
+
+def test_rates_per_night_are_worked_out_from_stored_tables(spark, rentals_dir):
+    read = occupancy.adr_revpar_by_property_month(spark, rentals_dir).inputFiles()
+    assert read and not any(rentals_dir in path for path in read)
