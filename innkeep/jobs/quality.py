@@ -112,8 +112,8 @@ def contract_test_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     run = new_run_dir(spark, "contract-suite")
     wh.store_dimensions(f"{run}/dims")
-    wh.store(run, "enriched", "occupied_nights")
-    wh.store(run, "fct_bookings", "fct_occupancy_daily")
+    wh.store_bookings(run)
+    wh.store(run, "occupied_nights", "fct_bookings", "fct_occupancy_daily")
     counts = q.warehouse_suite({
         **_raw(wh), **wh.dimensions, "stg_bookings": wh.stg_bookings,
         "stg_properties": st.stg_properties(wh.raw("raw_properties")),

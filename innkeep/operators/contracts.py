@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -65,6 +66,19 @@ def observed(df: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, Obs
     return df.observe(seen, *[F.count_if(broken).alias(name) for name, broken in rules.items()]), seen
 
 
+def packed(df: DataFrame, column: str) -> list[Column]:
+    """``column`` as two grouping columns that tell values apart just as well but take less room.
+
+    Hashed keys do not compress, and as hexadecimal text they are twice as long as
+    their bytes. Text that is not lower-case hexadecimal stays as it is.
+    """
+    value = F.col(column)
+    if df.schema[column].dataType != StringType():
+        return [F.lit(None).cast("binary").alias("_bytes"), value.alias("_value")]
+    is_hex = F.coalesce(F.lower(F.hex(F.unhex(value))) == value, F.lit(False))
+    return [F.when(is_hex, F.unhex(value)).alias("_bytes"), F.when(~is_hex, value).alias("_value")]
+
+
 def table_audit(df: DataFrame, rules: Mapping[str, Column],
                 unique: tuple[str, str] | None = None) -> DataFrame:
     """``check_name, violations`` of all ``rules`` of one table, in a single scan.
@@ -76,8 +90,8 @@ def table_audit(df: DataFrame, rules: Mapping[str, Column],
     names = list(rules)
     if unique:
         names.append(unique[0])
-        per_value = df.groupBy(F.col(unique[1]).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *counts)
-        repeated = F.col("_value").isNotNull() & (F.col("_n") > 1)
+        per_value = df.groupBy(*packed(df, unique[1])).agg(F.count(F.lit(1)).alias("_n"), *counts)
+        repeated = (F.col("_bytes").isNotNull() | F.col("_value").isNotNull()) & (F.col("_n") > 1)
         df = per_value
         counts = [F.sum(f"_{i}").alias(f"_{i}") for i in range(len(rules))]
         counts.append(F.sum(F.when(repeated, F.col("_n"))).alias(f"_{len(rules)}"))

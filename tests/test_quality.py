@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from innkeep.jobs import quality
-from innkeep.operators.contracts import orphans, repeated_values, table_audit, unknown_keys
+from innkeep.operators.contracts import orphans, packed, repeated_values, table_audit, unknown_keys
 from innkeep.session import new_run_dir
 from innkeep.sources.publish import publish, published_path, read_published
 from innkeep.sources.schemas import raw_schema
@@ -30,6 +30,18 @@ def test_checks_find_planted_faults(spark):
     assert [tuple(r) for r in empty.collect()] == [("filled", 0), ("dup", 0)]
 
 
+def test_hashed_keys_are_counted_as_bytes_and_all_others_as_they_are(spark):
+    hashed = spark.range(50).select(F.md5(F.col("id").cast("string")).alias("k"))
+    assert {len(r["_bytes"]) for r in hashed.select(*packed(hashed, "k")).collect()} == {16}
+    # Values that are equal as bytes, or nearly so, but differ as text.
+    alike = ["0a", "0A", "a", "00a", "000a", "", " ", "0a ", "zz", None]
+    once = spark.createDataFrame([(v,) for v in alike], "k string")
+    assert once.select(*packed(once, "k")).distinct().count() == len(alike)
+    twice = once.unionByName(once.filter("k IN ('0a', '0A', '')"))
+    for df, repeated in ((once, 0), (twice, 6), (hashed.unionByName(hashed.limit(1)), 2)):
+        assert table_audit(df, {}, ("dup", "k")).first()["violations"] == repeated
+
+
 def test_gate_publishes_a_clean_fact(spark, rentals_dir):
     root = new_run_dir(spark, "test-gate")
     result = quality.publish_with_contract_gate(spark, rentals_dir, root).collect()
