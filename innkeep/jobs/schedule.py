@@ -15,21 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.jobs.context import DIMENSIONS, Warehouse
-from innkeep.operators.incremental import changed_since, lookback_cutoff
+from innkeep.operators.incremental import changed_since, high_water_mark, lookback_cutoff
 from innkeep.plans import models as m
 from innkeep.plans import quality as q
 from innkeep.plans import staging as st
 from innkeep.session import new_run_dir
-from innkeep.sources.buckets import BucketedTable
+from innkeep.sources.layers import LayeredTable
 from innkeep.sources.publish import candidate_path, path_exists, publish, published_path
+from innkeep.sources.tables import write_table
 
 RUN_LOG = ("run_id int, cutoff timestamp_ntz, quarantined bigint, inserted bigint, "
            "replaced bigint, fact_rows bigint, published boolean")
 
 
-def booking_fact(spark: SparkSession, root: str) -> BucketedTable:
+def booking_fact(spark: SparkSession, root: str) -> LayeredTable:
     """The booking fact that the runs below ``root`` keep; ``latest()`` reads it."""
-    return BucketedTable(spark, root, "fct_bookings", "booking_id")
+    return LayeredTable(spark, root, "fct_bookings", "booking_id")
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
@@ -68,31 +69,34 @@ def scheduled_run(wh: Warehouse, root: str, run_id: int) -> None:
     Run 0 loads the bookings of the extract, any other the feed batch of its number.
     """
     spark, fact = wh.spark, booking_fact(wh.spark, root)
-    before = fact.version_before(run_id)
-    newest, rows = (None, 0) if before is None else before.agg(
-        F.max("updated_at"), F.count(F.lit(1))).first()
-    cutoff = lookback_cutoff(newest)
+    # A booking is only ever replaced by a state as new or newer, so replaced rows do no harm here.
+    before = fact.stored_before(run_id)
+    cutoff = lookback_cutoff(None if before is None else high_water_mark(before))
+    last = run_log(spark, root).filter(F.col("run_id") < run_id).orderBy(F.desc("run_id")).first()
     # Valid and quarantined bookings, the latter with their reasons, come out of one write.
     loaded = q.quarantine_reasons(_changed_bookings(wh, run_id, cutoff)).withColumn(
         "quarantined", F.size("reasons") > 0)
     folder = f"{root}/loaded/run={run_id}-{uuid.uuid4().hex[:12]}"
-    loaded.write.partitionBy("quarantined").parquet(folder)
+    write_table(loaded, folder, ["quarantined"])
     loaded = spark.read.schema(loaded.schema).parquet(folder)
     quarantined = loaded.filter("quarantined").count()
 
     valid = m.bookings_enriched(loaded.filter("NOT quarantined"), wh.fees)
-    merged = fact.write_merge(wh.fct_bookings_from(valid), run_id)
-    # Rows in buckets that stay as they are were audited when they were written.
-    audit = q.booking_fact_audit(merged.rows, wh.dimensions).collect()
-    clean = not any(r["violations"] for r in audit)
+    layer = fact.write(wh.fct_bookings_from(valid), run_id)
+    # Rows that the run does not change were audited when they were written.
+    audit = {r["check_name"]: r["violations"] for r in q.booking_fact_audit(layer.rows, wh.dimensions).collect()}
+    if audit["booking_id_unique"] or audit["booking_id_not_null"]:
+        raise ValueError("rows for the booking fact share one booking_id or have none")
+    clean = not any(audit.values())
     inserted = replaced = 0
     if clean:
-        fact.publish(merged)
+        fact.publish(layer)
         changed = loaded.filter("NOT quarantined").select("booking_id")
         if before is not None:
             replaced = changed.join(before.select("booking_id"), "booking_id", "left_semi").count()
         inserted = changed.count() - replaced
-    line = (run_id, cutoff, quarantined, inserted, replaced, rows + inserted, clean)
+    rows = (last["fact_rows"] if last else 0) + inserted
+    line = (run_id, cutoff, quarantined, inserted, replaced, rows, clean)
     spark.createDataFrame([line], RUN_LOG).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
 
 

@@ -124,3 +124,16 @@ def test_streams_go_on_where_they_stopped(spark, rentals_dir, tmp_path, job):
     assert second != first
     assert second == rows_of(job(spark, rentals_dir))
     assert rows_of(job(spark, source, root)) == second
+
+
+def test_a_scheduled_run_stores_only_the_bookings_it_changes(spark, tmp_path):
+    old = [rentals.booking(f"c{i}", "p1", "direct", "completed", "2025-06-01", 2, "80.00", "2025-06-04")
+           for i in range(200)]
+    source = rentals.write_source(spark, tmp_path, raw_bookings=rentals.tables()["raw_bookings"] + old)
+    root = new_run_dir(spark, "test-schedule")
+    log = schedule.warehouse_scheduled_runs(spark, source, root).collect()
+    fact = schedule.booking_fact(spark, root)
+    stored = fact.stored_before(2 ** 62).count()
+    assert stored == sum(r["inserted"] + r["replaced"] for r in log) == 208
+    assert fact.latest().count() == log[-1]["fact_rows"] == 205
+    assert fact.version_before(1).count() == log[0]["fact_rows"] == 204
