@@ -72,9 +72,12 @@ def warehouse_named_tables(spark: SparkSession, source_dir: str, root: str | Non
     root = root or new_run_dir(spark, "named-tables")
     version = uuid.uuid4().hex[:12]
     folder = candidate_path(root, "named-tables", version)
-    wh.store(folder, *TABLES.values())
+    # Facts and row counts start from these, so the raw bookings are reduced to their latest states once.
+    wh.store_bookings(folder)
+    wh.store(folder, "occupied_nights", *TABLES.values())
     publish(spark, root, "named-tables", folder, version)
     attach_named_tables(spark, source_dir, root)
-    rows = [(name, kind, spark.table(name).count())
+    stored = {"int_bookings_enriched": wh.enriched, "int_occupancy_spined": wh.occupied_nights}
+    rows = [(name, kind, (stored[name] if name in stored else spark.table(name)).count())
             for kind, names in (("view", VIEWS), ("table", TABLES)) for name in names]
     return spark.createDataFrame(rows, "relation_name string, kind string, row_count bigint")

@@ -9,6 +9,7 @@ import rentals
 from innkeep.jobs import catalog, history, marts, reports, schedule, streams, warehouse
 from innkeep.jobs.context import Warehouse
 from innkeep.session import new_run_dir
+from innkeep.sources.publish import published_path
 from innkeep.sources.tables import SchemaMismatch, table_path
 
 
@@ -70,6 +71,10 @@ def test_named_tables_answer_sql_and_are_replaced(spark, rentals_dir, tmp_path):
     assert rows_of(reports.report_monthly_occupancy(spark, rentals_dir, root)) == rows_of(
         reports.report_monthly_occupancy(spark, rentals_dir))
 
+    # Facts and counts share the latest booking states, which are stored once.
+    states = spark.read.parquet(f"{published_path(spark, root, 'named-tables')}/enriched")
+    assert rows_of(states) == rows_of(spark.table("int_bookings_enriched"))
+
     fewer = rentals.write_source(spark, tmp_path, raw_bookings=rentals.tables()["raw_bookings"][1:])
     catalog.warehouse_named_tables(spark, fewer, root)
     assert spark.table("fct_bookings").count() == spark.table("stg_rentals__bookings").count() == 3
